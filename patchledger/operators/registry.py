@@ -106,7 +106,10 @@ def restrict_days(df: DataFrame, col: str, days) -> DataFrame:
 
 def cohort_registry(specimens, donors, organisms, projects, structures,
                     prefixes: Iterable[str] = ("PDS4", "PGS4"), ranges=None,
-                    since: dt.date = dt.date(2017, 10, 1)) -> DataFrame:
+                    since: dt.date = dt.date(2017, 10, 1),
+                    columns: Iterable[str] = ("cell_name", "tube_id", "tube_date", "prefix",
+                                              "tube_number", "species", "donor_name",
+                                              "project_code")) -> DataFrame:
     """Registry cells of one cohort since a date, by tube prefix and number ranges.
 
     Duplicates are kept: one row per cell.
@@ -120,8 +123,7 @@ def cohort_registry(specimens, donors, organisms, projects, structures,
            .where(F.col("prefix").isin(*list(prefixes)) & (F.col("tube_date") >= F.lit(since))))
     if ranges:
         out = out.where(in_ranges(F.col("tube_number"), ranges))
-    return out.select("cell_name", "tube_id", "tube_date", "prefix", "tube_number", "species",
-                      "donor_name", "project_code")
+    return out.select(*columns)
 
 
 def distinct_cells(specimens: DataFrame) -> DataFrame:

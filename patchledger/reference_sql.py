@@ -1,0 +1,97 @@
+"""DuckDB SQL stating what some queries return, used by the tests as an independent check.
+
+Tables are registered under their own names. Only queries whose result plain
+SQL can state are listed.
+"""
+
+REGISTRY_CELLS = """
+SELECT DISTINCT c.name AS cell_name, c.patched_cell_container AS tube_id, c.cell_depth,
+       s.histology_well_name, d.external_donor_name, d.full_genotype AS genotype,
+       d.name AS donor_name, o.name AS species, p.code AS project_code,
+       st.acronym AS structure, c.cell_reporter
+FROM specimens c
+JOIN specimens s ON c.parent_id = s.id
+JOIN donors d ON d.id = c.donor_id
+LEFT JOIN organisms o ON d.organism_id = o.id
+LEFT JOIN projects p ON c.project_id = p.id
+LEFT JOIN structures st ON c.structure_id = st.id
+WHERE substr(c.patched_cell_container, 6, 6) BETWEEN '171001' AND '301231'
+"""
+
+DISTINCT_CELLS = """
+SELECT name AS cell_name, count(*) AS n_cells,
+       count(DISTINCT patched_cell_container) AS n_tubes
+FROM specimens WHERE parent_id IS NOT NULL
+GROUP BY name HAVING count(*) >= 2
+"""
+
+UNION_SEQUENCING = """
+SELECT cell_name, batch_vendor_name, patchseq_roi, rna_amplification_pass_fail
+FROM sequencing_results WHERE mapping IN ('mouse', 'human')
+"""
+
+SWEEP_CATALOG = """
+SELECT w.id AS sweep_id, w.specimen_id, sp.name AS cell_name, st.description,
+       st.stimulus_type, w.sweep_number, w.workflow_state
+FROM ephys_sweeps w
+JOIN ephys_stimuli st ON w.ephys_stimulus_id = st.id
+JOIN specimens sp ON w.specimen_id = sp.id
+"""
+
+LATEST_SWEEP_STATE = """
+WITH prefixes(prefix) AS (VALUES ('X1PS_SubThresh'), ('X3LP_Rheo'), ('X4PS_SupraThresh'),
+  ('X4PS_SupraThresh_DA_1'), ('X6SP_Rheo'), ('X7RAMP'), ('C2CHIRPA180503'),
+  ('C2CHIRPB180503'), ('C2CHIRPC180503'), ('C2CHIRPD180503'), ('C2MD_LP_neg50'),
+  ('C2MD_LP_neg70')),
+catalog AS (
+  SELECT w.id AS sweep_id, sp.name AS cell_name, st.description, w.sweep_number,
+         w.workflow_state
+  FROM ephys_sweeps w
+  JOIN ephys_stimuli st ON w.ephys_stimulus_id = st.id
+  JOIN specimens sp ON w.specimen_id = sp.id),
+ranked AS (
+  SELECT c.cell_name, p.prefix, c.workflow_state,
+         row_number() OVER (PARTITION BY c.cell_name, p.prefix
+                            ORDER BY c.sweep_number DESC, c.sweep_id DESC) AS rn
+  FROM catalog c JOIN prefixes p ON starts_with(c.description, p.prefix))
+SELECT cell_name, prefix, workflow_state AS state FROM ranked WHERE rn = 1
+"""
+
+RECORDING_FEATURES = """
+SELECT c.id AS cell_id, c.name AS cell_name, c.patched_cell_container AS tube_id,
+       substr(c.patched_cell_container, 1, 2) AS rig_operator,
+       c.workflow_state AS specimen_workflow_state, p.code AS project_code,
+       r.id AS roi_result_id, r.storage_directory AS storage_dir, r.created_at,
+       r.recording_date, r.workflow_state AS roi_workflow_state, r.seal_gohm
+FROM specimens c
+LEFT JOIN ephys_roi_results r ON c.ephys_roi_result_id = r.id
+LEFT JOIN projects p ON c.project_id = p.id
+WHERE c.patched_cell_container IS NOT NULL
+"""
+
+READ_OPERATOR_LOOKUP = """
+SELECT login, list_sort(list(DISTINCT name)) AS names,
+       list_sort(list(DISTINCT p_user)) AS p_users,
+       count(DISTINCT name) > 1 OR count(DISTINCT p_user) > 1 AS ambiguous
+FROM rig_operators GROUP BY login
+"""
+
+SCAN_FORMS = """
+SELECT path, max(modified_at) AS modified_at
+FROM form_files
+WHERE suffix(path, 'PS.json') AND starts_with(path, '/lab/forms/')
+  AND abs(trunc(epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(modified_at))
+          / 86400000000) < 123
+GROUP BY path
+"""
+
+QUERIES = {
+    "registry_cells": REGISTRY_CELLS,
+    "distinct_cells": DISTINCT_CELLS,
+    "union_sequencing": UNION_SEQUENCING,
+    "sweep_catalog": SWEEP_CATALOG,
+    "latest_sweep_state": LATEST_SWEEP_STATE,
+    "recording_features": RECORDING_FEATURES,
+    "read_operator_lookup": READ_OPERATOR_LOOKUP,
+    "scan_forms": SCAN_FORMS,
+}
