@@ -45,7 +45,8 @@ def write_ingest(attempts: DataFrame, rejects: DataFrame, out_dir: str) -> tuple
     same rows and never duplicates.
     """
     attempts_path, rejects_path = f"{out_dir}/attempts", f"{out_dir}/rejects"
-    (attempts.repartition("experiment_date").write.mode("overwrite")
+    tasks = attempts.sparkSession.sparkContext.defaultParallelism
+    (attempts.repartition(tasks, "experiment_date").write.mode("overwrite")
      .partitionBy("experiment_date").parquet(attempts_path))
     rejects.write.mode("overwrite").parquet(rejects_path)
     return attempts_path, rejects_path

@@ -296,11 +296,15 @@ class Reconciliation:
             self.forms = reg.restrict_days(self.forms, "report_date", days)
         cohort_rows = reg.select_cohort(self.lab.normalized_registry(), days)
         self.registry = rec.registry_side(cohort_rows)
+        self.forms = self.forms.withColumn("form_project", F.col("project_name"))
+        self.registry = self.registry.withColumn("registry_project", F.col("project_code"))
+        self.rebuild()
+
+    def rebuild(self) -> None:
+        """(Re)derive the two matches from the current form and registry sides."""
         form_extra = ("form_project", "slice_level_project", "blank_fill_date",
                       "experiment_date", "roi_major", "roi_minor", "post_patch")
         registry_extra = ("registry_project", "structure", "species", "specimen_id", "genotype")
-        self.forms = self.forms.withColumn("form_project", F.col("project_name"))
-        self.registry = self.registry.withColumn("registry_project", F.col("project_code"))
         self.by_cell = rec.reconcile_by_cell(self.forms, self.registry, form_extra,
                                              registry_extra)
         self.by_tube = rec.reconcile_by_tube(self.forms, self.registry)
@@ -314,9 +318,10 @@ class Reconciliation:
     def gate(self) -> DataFrame:
         return rec.quality_gate(self.forms, self.registry, self.issues())
 
-    def report(self) -> DataFrame:
+    def report(self, gate: DataFrame | None = None) -> DataFrame:
         """Reconciled tubes of ready days, in the daily report's columns."""
-        ready = self.gate().where(F.col("state") == "ready").select("cohort", "report_date")
+        gate = self.gate() if gate is None else gate
+        ready = gate.where(F.col("state") == "ready").select("cohort", "report_date")
         rows = self.by_cell.where(F.col("_f").isNotNull()).join(
             ready, ["cohort", "report_date"], "left_semi")
         ivscc = rec.assign_project_code(rows.where(F.col("cohort") == "ivscc"),

@@ -33,29 +33,35 @@ def publish_daily(spark: SparkSession, base_dir: str, days=None,
                   out_dir: str | None = None) -> str:
     """Write issues, gate and the reports of ready cohort-days; return the output folder.
 
-    The gate table is written for every cohort-day beside the reports. A day
-    that is blocked or has no data gets no report rows; readers go through
-    :func:`read_daily_reports`, which only returns days the current gate marks
-    ready, so a report left from an earlier run of a now-blocked day is never
-    served.
+    The matched rows are computed once and kept (memory, then disk) for the
+    three writes. Issues and gate are one table each per run; reports get one
+    folder per cohort and day. A day that is blocked or has no data gets no
+    report rows, and readers go through :func:`read_daily_reports`, which only
+    returns days the gate marks ready, so a report left from an earlier run of
+    a now-blocked day is never served.
     """
     out_dir = out_dir or run_dir(spark, "daily_report")
     recon = Reconciliation(spark, base_dir, days)
-    recon.forms = recon.forms.persist()
-    recon.registry = recon.registry.persist()
+    kept = [recon.forms.persist(), recon.registry.persist()]
+    recon.forms, recon.registry = kept
+    recon.rebuild()
+    kept += [recon.by_cell.persist(), recon.by_tube.persist()]
     issues = recon.numbered_issues()
-    write_partitioned(issues, f"{out_dir}/issues", REPORT_KEYS, ["check", "issue_no"])
-    write_partitioned(recon.gate(), f"{out_dir}/gate", REPORT_KEYS, [])
-    report = with_position(recon.report(), REPORT_KEYS, ["tube_id", "cell_specimen_id"])
+    issues.write.mode("overwrite").parquet(f"{out_dir}/issues")
+    gate = rec.quality_gate(recon.forms, recon.registry,
+                            spark.read.parquet(f"{out_dir}/issues"))
+    gate.write.mode("overwrite").parquet(f"{out_dir}/gate")
+    report = with_position(recon.report(spark.read.parquet(f"{out_dir}/gate")), REPORT_KEYS,
+                           ["tube_id", "cell_specimen_id"])
     write_partitioned(report, f"{out_dir}/reports", REPORT_KEYS, ["position"])
-    recon.forms.unpersist()
-    recon.registry.unpersist()
+    for df in kept:
+        df.unpersist()
     return out_dir
 
 
 def read_daily_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published report rows of the days the gate currently marks ready."""
-    gate = read_table_dir(spark, f"{out_dir}/gate")
+    gate = spark.read.parquet(f"{out_dir}/gate")
     reports = read_table_dir(spark, f"{out_dir}/reports")
     ready = gate.where(F.col("state") == "ready").select(*REPORT_KEYS)
     return reports.join(ready, REPORT_KEYS, "left_semi")

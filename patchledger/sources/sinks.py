@@ -54,10 +54,13 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], order: list[str
                       fmt: str = "parquet") -> None:
     """Write one ordered file per key combination, replacing only the partitions written.
 
-    Rows are clustered by the keys (one task per report) and sorted within
-    each, so every report file is in report order.
+    Rows are clustered by the keys (each report is written by one task) and
+    sorted within each, so every report file is in report order. The number
+    of writer tasks is pinned to the cluster's parallelism so that run-time
+    coalescing of small shuffles does not leave one task writing every file.
     """
-    (df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    (df.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).format(fmt).save(path))
 
