@@ -45,9 +45,15 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV written by :func:`write_csv_table` back with its schema."""
+    """Read a CSV written by :func:`write_csv_table` back with its schema.
+
+    An unquoted empty field is null and a quoted one (``""``) is empty text;
+    the null marker is set to a character no export contains so the reader
+    keeps the two apart.
+    """
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').csv(path))
+            .option("quote", '"').option("escape", '"').option("nullValue", "\u0000")
+            .csv(path))
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], order: list[str],
