@@ -34,18 +34,18 @@ def recombine_outcomes(extracts: DataFrame) -> DataFrame:
 def enrich_with_registry(attempts: DataFrame, registry: DataFrame) -> DataFrame:
     """Left match on equal tube id; null and ``NA`` tubes never match; k matches give k rows.
 
-    Tubeless attempts all share the ``NA`` key; they are routed around the join
-    (their registry columns are null) so that key never becomes one hot task.
+    Tubeless attempts would all share one key (``NA`` or null) and land in a
+    single join task; they get a unique never-matching key instead, so they
+    spread evenly and the input is still read once.
     """
     reg = registry.select(F.col("tube_id").alias("registry_tube"),
                           F.col("cell_name").alias("registry_cell"),
                           *[F.col(c) for c in registry.columns
                             if c not in ("tube_id", "cell_name")])
     matchable = F.col("tube_id").isNotNull() & (F.col("tube_id") != "NA")
-    joined = attempts.where(matchable).join(reg, F.col("tube_id") == F.col("registry_tube"),
-                                            "left")
-    rest = attempts.where(~matchable)
-    return joined.unionByName(rest, allowMissingColumns=True)
+    keyed = attempts.withColumn("_key", F.when(matchable, F.col("tube_id")).otherwise(
+        F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))))
+    return (keyed.join(reg, F.col("_key") == F.col("registry_tube"), "left").drop("_key"))
 
 
 def label_congruency(enriched: DataFrame) -> DataFrame:

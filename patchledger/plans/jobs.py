@@ -21,6 +21,7 @@ from patchledger.operators import reconcile as rec
 from patchledger.operators import registry as reg
 from patchledger.plans.lab import Lab, clean_attempts
 from patchledger.sources import forms
+from patchledger.sources.sinks import materialize
 
 KEY = ("form_path", "attempt")
 
@@ -296,8 +297,14 @@ class Reconciliation:
             self.forms = reg.restrict_days(self.forms, "report_date", days)
         cohort_rows = reg.select_cohort(self.lab.normalized_registry(), days)
         self.registry = rec.registry_side(cohort_rows)
-        self.forms = self.forms.withColumn("form_project", F.col("project_name"))
-        self.registry = self.registry.withColumn("registry_project", F.col("project_code"))
+        self.forms = materialize(self.forms.select(
+            "cohort", "report_date", "form_cell", "form_tube", "cell_id", "tube_id",
+            F.col("project_name").alias("form_project"), "slice_level_project",
+            "blank_fill_date", "experiment_date", "roi_major", "roi_minor", "post_patch"))
+        self.registry = materialize(self.registry.select(
+            "cohort", "report_date", "registry_cell", "registry_tube", "cell_name", "tube_id",
+            F.col("project_code").alias("registry_project"), "structure", "species",
+            "specimen_id", "genotype"))
         self.rebuild()
 
     def rebuild(self) -> None:

@@ -42,10 +42,7 @@ def publish_daily(spark: SparkSession, base_dir: str, days=None,
     """
     out_dir = out_dir or run_dir(spark, "daily_report")
     recon = Reconciliation(spark, base_dir, days)
-    kept = [recon.forms.persist(), recon.registry.persist()]
-    recon.forms, recon.registry = kept
-    recon.rebuild()
-    kept += [recon.by_cell.persist(), recon.by_tube.persist()]
+    kept = [recon.by_cell.persist(), recon.by_tube.persist()]
     issues = recon.numbered_issues()
     issues.write.mode("overwrite").parquet(f"{out_dir}/issues")
     gate = rec.quality_gate(recon.forms, recon.registry,

@@ -32,6 +32,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/patchledger/{job}/{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several consumers and cut its lineage.
+
+    With a checkpoint folder configured this is a reliable checkpoint (it
+    survives the loss of executors); otherwise the rows are persisted to
+    memory and disk, and lost blocks are recomputed from lineage.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
+
+
 def write_csv_table(df: DataFrame, path: str) -> None:
     """One headed CSV (no index column) that round-trips text with commas, quotes and
     line breaks, and keeps null apart from empty text. Replaces the previous export.
