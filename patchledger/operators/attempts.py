@@ -52,13 +52,12 @@ def flatten_attempts(forms: DataFrame) -> DataFrame:
         .alias("_any_success"),
         F.posexplode_outer("attempts").alias("_pos", "a"),
     )
-    return (base
-            .withColumn("attempt", (F.col("_pos") + 1).cast("int"))
-            .withColumn("cell_id", a("pipetteSpecName"))
-            .withColumn("status", F.when(F.col("attempt").isNull(), F.lit("NO ATTEMPTS"))
-                        .otherwise(a("status")))
-            .withColumn("tube_raw", a("extraction.tubeID"))
-            .drop("_pos"))
+    attempt = (F.col("_pos") + 1).cast("int")
+    return base.select(
+        *[c for c in base.columns if c not in ("_pos", "a")], "a",
+        attempt.alias("attempt"), a("pipetteSpecName").alias("cell_id"),
+        F.when(attempt.isNull(), F.lit("NO ATTEMPTS")).otherwise(a("status")).alias("status"),
+        a("extraction.tubeID").alias("tube_raw"))
 
 
 def harmonize_versions(df: DataFrame) -> DataFrame:
@@ -250,10 +249,12 @@ def clean_numerics(df: DataFrame) -> DataFrame:
 def normalize_roi(df: DataFrame, aliases=None, rewrites=None) -> DataFrame:
     """Normalised region text, split into a major region and a minor (layer) part."""
     norm = regions.normalize_region(F.col("roi"), aliases, rewrites)
-    return (df.withColumn("roi_major_minor", norm)
-            .withColumn("roi_major", regions.region_major(F.col("roi_major_minor")))
-            .withColumn("roi_minor", F.when(F.col("roi_major_minor").isNotNull(),
-                                            regions.region_minor(F.col("roi_major_minor")))))
+    step = df.withColumn("roi_major_minor", norm)
+    mm = F.col("roi_major_minor")
+    return step.withColumns({
+        "roi_major": regions.region_major(mm),
+        "roi_minor": F.when(mm.isNotNull(), regions.region_minor(mm)),
+    })
 
 
 def classify_roi(df: DataFrame, classes=None) -> DataFrame:

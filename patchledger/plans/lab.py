@@ -51,9 +51,11 @@ class Lab:
         df = att.normalize_timestamps(df)
         df = att.resolve_roi(df)
         df = att.build_tube_ids(df, project)
-        return df.withColumn("project", att.a("approach.pilotName")) \
-                 .withColumn("slice_level_project", att.h("slice_level_project")) \
-                 .withColumn("cohort", att.form_cohort(F.col("form_path")))
+        return df.withColumns({
+            "project": att.a("approach.pilotName"),
+            "slice_level_project": att.h("slice_level_project"),
+            "cohort": att.form_cohort(F.col("form_path")),
+        })
 
     def cleaned(self) -> DataFrame:
         """Ingested attempts with every cleaning column of the main profile."""
