@@ -311,3 +311,51 @@ def format_for_export(df: DataFrame) -> DataFrame:
         F.date_format("recording_date", "yyyy-MM-dd").alias("recording_date_text"),
         list_text(F.col("fail_tags")).alias("fail_tags_text"),
         windows_path(F.col("storage_dir")).alias("storage_dir_text"))
+
+
+# DuckDB SQL stating the same result over the tables registered under their names;
+# the tests compare the operator with it.
+
+UNION_SEQUENCING_SQL = """
+SELECT cell_name, batch_vendor_name, patchseq_roi, rna_amplification_pass_fail
+FROM sequencing_results WHERE mapping IN ('mouse', 'human')
+"""
+
+SWEEP_CATALOG_SQL = """
+SELECT w.id AS sweep_id, w.specimen_id, sp.name AS cell_name, st.description,
+       st.stimulus_type, w.sweep_number, w.workflow_state
+FROM ephys_sweeps w
+JOIN ephys_stimuli st ON w.ephys_stimulus_id = st.id
+JOIN specimens sp ON w.specimen_id = sp.id
+"""
+
+LATEST_SWEEP_STATE_SQL = """
+WITH prefixes(prefix) AS (VALUES ('X1PS_SubThresh'), ('X3LP_Rheo'), ('X4PS_SupraThresh'),
+  ('X4PS_SupraThresh_DA_1'), ('X6SP_Rheo'), ('X7RAMP'), ('C2CHIRPA180503'),
+  ('C2CHIRPB180503'), ('C2CHIRPC180503'), ('C2CHIRPD180503'), ('C2MD_LP_neg50'),
+  ('C2MD_LP_neg70')),
+catalog AS (
+  SELECT w.id AS sweep_id, sp.name AS cell_name, st.description, w.sweep_number,
+         w.workflow_state
+  FROM ephys_sweeps w
+  JOIN ephys_stimuli st ON w.ephys_stimulus_id = st.id
+  JOIN specimens sp ON w.specimen_id = sp.id),
+ranked AS (
+  SELECT c.cell_name, p.prefix, c.workflow_state,
+         row_number() OVER (PARTITION BY c.cell_name, p.prefix
+                            ORDER BY c.sweep_number DESC, c.sweep_id DESC) AS rn
+  FROM catalog c JOIN prefixes p ON starts_with(c.description, p.prefix))
+SELECT cell_name, prefix, workflow_state AS state FROM ranked WHERE rn = 1
+"""
+
+RECORDING_FEATURES_SQL = """
+SELECT c.id AS cell_id, c.name AS cell_name, c.patched_cell_container AS tube_id,
+       substr(c.patched_cell_container, 1, 2) AS rig_operator,
+       c.workflow_state AS specimen_workflow_state, p.code AS project_code,
+       r.id AS roi_result_id, r.storage_directory AS storage_dir, r.created_at,
+       r.recording_date, r.workflow_state AS roi_workflow_state, r.seal_gohm
+FROM specimens c
+LEFT JOIN ephys_roi_results r ON c.ephys_roi_result_id = r.id
+LEFT JOIN projects p ON c.project_id = p.id
+WHERE c.patched_cell_container IS NOT NULL
+"""

@@ -180,3 +180,16 @@ def compact_form_files(files: DataFrame) -> DataFrame:
         F.when(F.col("parsed"), F.size(attempts)).cast("int").alias("n_attempts"),
         "content",
     ).withColumn("n_attempts", F.when(F.col("n_attempts") >= 0, F.col("n_attempts")))
+
+
+# DuckDB SQL stating the same result over the tables registered under their names;
+# the tests compare the operator with it.
+
+SCAN_FORMS_SQL = """
+SELECT path, max(modified_at) AS modified_at
+FROM form_files
+WHERE suffix(path, 'PS.json') AND starts_with(path, '/lab/forms/')
+  AND abs(trunc(epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(modified_at))
+          / 86400000000) < 123
+GROUP BY path
+"""

@@ -6,8 +6,20 @@ import os
 import duckdb
 import pytest
 
-from patchledger import reference_sql
+from patchledger.operators import qc, registry
 from patchledger.plans import jobs
+from patchledger.sources import forms
+
+SQL = {
+    "registry_cells": registry.REGISTRY_CELLS_SQL,
+    "distinct_cells": registry.DISTINCT_CELLS_SQL,
+    "read_operator_lookup": registry.OPERATOR_LOOKUP_SQL,
+    "union_sequencing": qc.UNION_SEQUENCING_SQL,
+    "sweep_catalog": qc.SWEEP_CATALOG_SQL,
+    "latest_sweep_state": qc.LATEST_SWEEP_STATE_SQL,
+    "recording_features": qc.RECORDING_FEATURES_SQL,
+    "scan_forms": forms.SCAN_FORMS_SQL,
+}
 
 TABLES = ("specimens", "donors", "organisms", "projects", "structures", "ephys_roi_results",
           "ephys_sweeps", "ephys_stimuli", "sequencing_results", "rig_operators", "form_files")
@@ -33,9 +45,9 @@ def duck(sf001):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_query_matches_reference_sql(spark, duck, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    expected = duck.execute(reference_sql.QUERIES[name]).fetchall()
+    expected = duck.execute(SQL[name]).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert rows_of(got) == rows_of(expected)
