@@ -8,6 +8,7 @@ leaves every other day untouched.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder, as configured for the session.
+    """The cluster's shared work folder, as ``spark.checkpoint.dir`` names it.
 
-    ``spark.checkpoint.dir`` names it; a session without one falls back to a
-    sub-folder of its SQL warehouse, which is shared storage as well.
+    A session on a single machine may leave it unset and gets a sub-folder of its SQL warehouse;
+    on a cluster that is an error, as no other folder is known to be shared.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir") + "/_patchledger_work"
     return path.rstrip("/")
 
