@@ -14,7 +14,7 @@ from patchledger.sources.sinks import run_dir
 from patchledger.sources.tables import read_table
 
 # Bytes of text that numpy code works on at a time; its temporary arrays take about 50 times that.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,6 +41,8 @@ def slices(batch: pa.RecordBatch, column: str,
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
         yield batch.slice(start, stop - start)
         start = stop
+    # Workers live on between tasks; what a batch took goes back to the system.
+    pa.default_memory_pool().release_unused()
 
 
 def map_groups(df: DataFrame, key: str, schema: str,

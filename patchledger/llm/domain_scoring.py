@@ -23,7 +23,7 @@ from patchledger.sources.tables import read_table, small
 ORDER = 5
 # Weight of the shorter context's prediction, in observations.
 BACKOFF = 5.0
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 def byte_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

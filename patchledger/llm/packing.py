@@ -27,7 +27,7 @@ END_OF_TEXT = 0
 # Pieces of one length are numbered in groups of about this many.
 NUMBERED_ROWS = 100_000
 # Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 
 
 class WordTokenizer:
@@ -45,7 +45,7 @@ class WordTokenizer:
     def _forget(self) -> None:
         self.names = np.zeros(0, np.uint64)
         self.places = np.zeros((0, 2), np.int64)
-        self.ids = np.zeros(1 << 20, np.uint32)
+        self.ids = np.zeros(1 << 18, np.uint32)
         self.used = 0
 
     def _learn(self, names: np.ndarray, words: list[str], joint: np.ndarray) -> None:
