@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from patchledger.llm.corpus import documents, slices, store
+from patchledger.llm.corpus import SLICE_BYTES, documents, slices, store
 from patchledger.llm.shingles import span_hashes, text_bytes
 from patchledger.sources.tables import small
 
@@ -27,15 +27,21 @@ END_OF_TEXT = 0
 # Pieces of one length are numbered in groups of about this many.
 NUMBERED_ROWS = 100_000
 # Words whose tokens a worker remembers.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 20
+
+
+_LETTER, _STOP = np.zeros((2, 256), dtype=bool)
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
+_STOP[[ord(c) for c in ".,;:!?"]] = True
 
 
 class WordTokenizer:
     """Tokenizes texts word by word, each different word once.
 
     A byte-level tokenizer always cuts between a printed ASCII character (or a Latin-1 letter)
-    and a following space, so a text's tokens are those of its parts between such cuts, and
-    parts that begin and end so can be put into one text and tokenized together.
+    and a following space, and between an ASCII letter and a stop. So a text's tokens are those
+    of its parts between such cuts, and parts that begin with a space and end with a printed
+    character can be put into one text and tokenized together.
     """
 
     def __init__(self, path: str) -> None:
@@ -81,7 +87,7 @@ class WordTokenizer:
             return np.zeros(0, np.uint32), bounds
         before = np.r_[np.uint8(0), data[:-1]]
         printed = ((data > 32) & (data < 127)) | ((data > 127) & (before == 195))
-        cut = np.r_[True, (data[1:] == 32) & printed[:-1]]
+        cut = np.r_[True, (data[1:] == 32) & printed[:-1] | _STOP[data[1:]] & _LETTER[data[:-1]]]
         cut[bounds[:-1][bounds[:-1] < len(data)]] = True
         begin = np.flatnonzero(cut)
         end = np.r_[begin[1:], len(data)]
@@ -118,10 +124,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark has a task for each core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if tokenizer not in _tokenizers:
             _tokenizers[tokenizer] = WordTokenizer(tokenizer)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 * SLICE_BYTES):
                 ids, bounds = _tokenizers[tokenizer].encode(part.column("text"))
                 row, piece, start, length, raw = [], [], [], [], []
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):

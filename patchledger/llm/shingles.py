@@ -9,6 +9,8 @@ work per byte is a few vectorised operations and long texts need no special path
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,6 +18,7 @@ SHINGLE_WORDS = 5
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
+_KEPT_POWERS = 5 << 19
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -34,8 +37,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+@lru_cache(maxsize=2)
+def _first_powers(base: int) -> np.ndarray:
+    return _powers(base, _KEPT_POWERS)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, by doubling."""
+    if n < _KEPT_POWERS:
+        return _first_powers(base)[:n]
     out = np.ones(max(n, 1), dtype=np.uint64)
     done = 1
     while done < n:
