@@ -1,6 +1,6 @@
 """How much a document resembles a target domain: the difference of two cross-entropies.
 
-A target and a background model predict each byte of lower-case text from the four before it.
+A target and a background model predict each byte of lower-case text from the three before it.
 Both are built from counts over whole corpora and share one vocabulary, the n-grams seen in
 either. The models may be of any size: documents are dealt into blocks, each block asks for
 the losses of the n-grams that it holds, and scores its documents with them.
@@ -20,7 +20,7 @@ from patchledger.llm.corpus import documents, slices, store
 from patchledger.llm.shingles import text_bytes
 from patchledger.sources.tables import read_table, small
 
-ORDER = 5
+ORDER = 4
 # Weight of the shorter context's prediction, in observations.
 BACKOFF = 5.0
 BLOCK_BYTES = 4 << 20
@@ -58,19 +58,21 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = np.repeat(part.column("block").to_numpy(), np.diff(bounds))
             for block in np.unique(blocks):
                 own = blocks == block
-                names, which = np.unique(grams[own], return_inverse=True)
+                both = np.sort(grams[own] << 1 | target[own])
+                names = both >> 1
+                edges = np.flatnonzero(np.r_[True, names[1:] != names[:-1], True])
+                targets = np.r_[0, np.cumsum(both & 1)][edges]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(names), block)), pa.array(names),
-                     pa.array(np.bincount(which, minlength=len(names))),
-                     pa.array(np.bincount(which[target[own]], minlength=len(names)))],
+                    [pa.array(np.full(len(edges) - 1, block)), pa.array(names[edges[:-1]]),
+                     pa.array(np.diff(edges)), pa.array(np.diff(targets))],
                     ["block", "gram", "n", "n_target"])
 
 
 def ngram_losses(counts: DataFrame) -> DataFrame:
     """Losses of each n-gram's last byte under both models: (gram, target_loss, background_loss).
 
-    ``counts`` has gram, n and n_target. A context of four bytes is interpolated with one of two
-    bytes, that with none, and that with an even chance for every byte.
+    ``counts`` has gram, n and n_target. A context of three bytes is interpolated with one of one
+    byte, that with none, and that with an even chance for every byte.
     """
     sums = [F.sum("n").alias("n"), F.sum("n_target").alias("n_target")]
     total = counts.agg(*sums).first()
@@ -79,7 +81,7 @@ def ngram_losses(counts: DataFrame) -> DataFrame:
     chances = single.select("gram", *[
         ((F.col(n) + 1) / ((total[n] or 0) + 256)).alias(name) for n, name in pairs])
     shorter = 1
-    for length in (3, ORDER):
+    for length in (2, ORDER):
         grams = counts.groupBy(F.col("gram").bitwiseAND((1 << 8 * length) - 1).alias("gram")).agg(
             *sums).withColumn("context", F.shiftright("gram", 8))
         contexts = grams.groupBy("context").agg(F.sum("n").alias("all_n"),
@@ -95,21 +97,50 @@ def ngram_losses(counts: DataFrame) -> DataFrame:
                                     for _, name in pairs])
 
 
+class _Places:
+    """Finds numbers among many by hashing; those whose place is taken go to a smaller table."""
+
+    def __init__(self, names: np.ndarray) -> None:
+        self.names, self.tables = names, []
+        rest = np.arange(len(names))
+        while len(rest):
+            shift = np.uint64(62 - len(rest).bit_length())
+            table = np.zeros(1 << int(64 - shift), dtype=np.int32)
+            at = self._hash(names[rest], shift, len(self.tables))
+            table[at] = rest
+            self.tables.append((shift, table))
+            rest = rest[table[at] != rest]
+
+    @staticmethod
+    def _hash(names: np.ndarray, shift: np.uint64, number: int) -> np.ndarray:
+        odd = np.uint64((0x9E3779B97F4A7C15 * (2 * number + 1)) % (1 << 64))
+        return (names.view(np.uint64) * odd >> shift).view(np.int64)
+
+    def find(self, names: np.ndarray) -> np.ndarray:
+        out, rest = np.zeros(len(names), dtype=np.int32), None
+        for number, (shift, table) in enumerate(self.tables):
+            own = names if rest is None else names[rest]
+            found = table[self._hash(own, shift, number)]
+            out[slice(None) if rest is None else rest] = found
+            missed = np.flatnonzero(self.names[found] != own)
+            rest = missed if rest is None else rest[missed]
+        return out
+
+
 def _score(texts: pa.Table, losses: pa.Table) -> pa.Table:
-    order = np.argsort(losses.column("gram").to_numpy())
-    names = losses.column("gram").to_numpy()[order]
-    both = [losses.column(c).to_numpy()[order].astype(np.float64)
-            for c in ("target_loss", "background_loss")]
-    out = []
+    names, first = np.unique(losses.column("gram").to_numpy(), return_index=True)
+    both = [losses.column(c).to_numpy()[first] for c in ("target_loss", "background_loss")]
+    places, out = _Places(names), []
     for batch in texts.combine_chunks().to_batches():
         for part in slices(batch, "text"):
             grams, bounds = byte_ngrams(part.column("text"))
-            at, size = np.searchsorted(names, grams), np.diff(bounds)
-            means = []
+            size, means = np.diff(bounds), []
+            at = places.find(grams) if len(grams) else grams
             for loss in both:
                 sums = np.zeros(len(size))
                 if len(at):
-                    sums[size > 0] = np.add.reduceat(loss[at], bounds[:-1][size > 0])
+                    sums[size > 0] = np.add.reduceat(loss[at], bounds[:-1][size > 0],
+                                                     dtype=np.float64)
                 means.append(pa.array(sums / np.maximum(size, 1), mask=size == 0))
             out.append(pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(size), *means],
@@ -136,7 +167,7 @@ def score_domain(docs: DataFrame, targets: DataFrame) -> DataFrame:
                   "domain")
     counts = store(grams.groupBy("gram").agg(F.sum("n").alias("n"),
                                              F.sum("n_target").alias("n_target")), "domain")
-    asked = grams.select("block", "gram").distinct().join(ngram_losses(counts), "gram")
+    asked = grams.select("block", "gram").join(ngram_losses(counts), "gram")
     return (dealt.select("block", "doc_id", "text").groupBy("block")
             .cogroup(asked.groupBy("block"))
             .applyInArrow(_score, "doc_id bigint, n_tokens bigint, target_loss double,"
