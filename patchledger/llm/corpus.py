@@ -89,6 +89,20 @@ def linked_labels(linked: np.ndarray) -> np.ndarray:
         label = least
 
 
+def pair_labels(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For links between n items, as pairs of indices, the first index that each item reaches."""
+    label = np.arange(n)
+    while len(i):
+        least = label.copy()
+        np.minimum.at(least, i, label[j])
+        np.minimum.at(least, j, label[i])
+        least = least[least]
+        if (least == label).all():
+            break
+        label = least
+    return label
+
+
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id and text are among ``kept`` (doc_id, text_hash).
 

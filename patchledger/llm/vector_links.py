@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchledger.llm.components import components
-from patchledger.llm.corpus import map_groups, store
+from patchledger.llm.corpus import map_groups, pair_labels, store
 from patchledger.sources.tables import read_table, small
 
 MIN_COSINE = 0.9
@@ -106,14 +106,7 @@ def _compare(cosine: float):
             if len(two):
                 i, j = np.r_[i, j], np.r_[j, i]
             links = np.bincount(i, copies[start:stop][j], minlength=stop - start)
-            root = np.arange(stop - start)
-            while len(i):
-                least = root.copy()
-                np.minimum.at(least, i, root[j])
-                least = least[least]
-                if (least == root).all():
-                    break
-                root = least
+            root = pair_labels(stop - start, i, j)
             own = np.flatnonzero(links)
             out.append((ids[start:stop][own], links[own].astype(np.int64),
                         ids[start:stop][root[own]]))
