@@ -42,11 +42,11 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
 
 
-def net(points: np.ndarray, radius: float) -> np.ndarray:
+def net(cosines: np.ndarray, radius: float) -> np.ndarray:
     """For each point the first of a greedy net's centres within ``radius``, as a point's index."""
-    near = distances(points, points) <= radius
-    centre = np.full(len(points), -1)
-    for i in range(len(points)):
+    near = cosines >= 1 - radius ** 2 / 2
+    centre = np.full(len(near), -1)
+    for i in range(len(near)):
         if centre[i] < 0:
             centre[near[i] & (centre < 0)] = i
             centre[i] = i
@@ -54,16 +54,22 @@ def net(points: np.ndarray, radius: float) -> np.ndarray:
 
 
 class CoverTree:
-    """Nested levels over a block's points: centres, covering radii and each node's parent."""
+    """Nested levels over a block's points: centres, covering radii and each lower node's parent.
+
+    A level that has more than half as many nodes as the one below could not prune enough to pay
+    for itself and is left out."""
 
     def __init__(self, points: np.ndarray) -> None:
         self.points, self.levels = points, []
         centres, node = np.arange(len(points)), np.arange(len(points))
+        cosines = points @ points.T
         for radius in reversed(RADII):
-            own = net(points[centres], radius)
+            own = net(cosines, radius)
             kept, parent = np.unique(own, return_inverse=True)
-            node = parent[node]
-            centres = centres[kept]
+            if 2 * len(kept) > len(centres):
+                continue
+            node, centres = parent[node], centres[kept]
+            cosines = cosines[np.ix_(kept, kept)]
             away = np.sqrt(np.maximum(2 - 2 * np.einsum(
                 "ij,ij->i", points, points[centres[node]]), 0))
             cover = np.zeros(len(centres))
@@ -74,16 +80,27 @@ class CoverTree:
 def linked_pairs(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Indices of all pairs of points with at least this cosine, by descending both trees."""
     reach = np.sqrt(2 - 2 * cosine) + SLACK
+    trees, depth = (a, b), max(len(a.levels), len(b.levels))
     keep = np.ones((1, 1), dtype=bool)
-    up_a, up_b = np.zeros(len(a.levels[0][0]), int), np.zeros(len(b.levels[0][0]), int)
-    for (ca, ra, next_a), (cb, rb, next_b) in zip(a.levels, b.levels):
-        keep = keep[up_a][:, up_b]
-        rows, columns = np.flatnonzero(keep.any(axis=1)), np.flatnonzero(keep.any(axis=0))
-        near = distances(a.points[ca[rows]], b.points[cb[columns]]) \
-            <= ra[rows, None] + rb[columns] + reach
-        keep[np.ix_(rows, columns)] &= near
-        up_a, up_b = next_a, next_b
-    keep = keep[up_a][:, up_b]
+    # Where each tree's current nodes hang; a tree with fewer levels waits at its top.
+    for step in range(depth):
+        nodes = []
+        for side, tree in enumerate(trees):
+            at = step - depth + len(tree.levels)
+            if at < 0:
+                nodes.append(None)
+                continue
+            centres, cover, _ = tree.levels[at]
+            up = tree.levels[at - 1][2] if at else np.zeros(len(centres), dtype=int)
+            keep = keep[up] if side == 0 else keep[:, up]
+            nodes.append((centres, cover))
+        if None not in nodes:
+            (ca, ra), (cb, rb) = nodes
+            keep &= distances(a.points[ca], b.points[cb]) <= ra[:, None] + rb + reach
+    ups = [t.levels[-1][2] if t.levels else np.zeros(len(t.points), dtype=int) for t in trees]
+    if keep.all():
+        return np.nonzero(a.points @ b.points.T >= cosine)
+    keep = keep[ups[0]][:, ups[1]]
     rows, columns = np.flatnonzero(keep.any(axis=1)), np.flatnonzero(keep.any(axis=0))
     close = (a.points[rows] @ b.points[columns].T >= cosine) & keep[np.ix_(rows, columns)]
     i, j = np.nonzero(close)
@@ -123,7 +140,7 @@ def _cells(classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
     points = _unit(sample.combine_chunks())
     # The coarsest level that has enough centres; its first ones if it has more.
     for radius in RADII:
-        centres = np.unique(net(points, radius))
+        centres = np.unique(net(points @ points.T, radius))
         if len(centres) >= wanted:
             break
     centres = points[centres[:wanted]]
