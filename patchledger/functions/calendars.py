@@ -52,26 +52,42 @@ def us_federal_holidays(first_year: int, last_year: int) -> list[dt.date]:
     return sorted(set(days))
 
 
-def holidays_frame(spark: SparkSession, holidays: list[dt.date] | None = None,
-                   first_year: int = 2010, last_year: int = 2035) -> DataFrame:
-    days = holidays if holidays is not None else us_federal_holidays(first_year, last_year)
-    return spark.createDataFrame([(d,) for d in days], "holiday date")
+def holidays_frame(spark: SparkSession, holidays: list[dt.date]) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in holidays], "holiday date")
 
 
-def previous_business_day(df: DataFrame, date_col: str, holidays: DataFrame,
+def _longest_closure(holidays: set[dt.date]) -> int:
+    """Days from the first to the last of the longest run of weekend days and holidays."""
+    longest = 2
+    for day in holidays:
+        start = end = day
+        while (before := start - dt.timedelta(days=1)).weekday() > 4 or before in holidays:
+            start = before
+        while (after := end + dt.timedelta(days=1)).weekday() > 4 or after in holidays:
+            end = after
+        longest = max(longest, (end - start).days + 1)
+    return longest
+
+
+def previous_business_day(df: DataFrame, date_col: str, holidays: DataFrame | None = None,
                           out_col: str = "business_day") -> DataFrame:
     """Add the greatest date strictly before ``date_col`` that is a weekday and no holiday.
 
-    Candidates are the 1-14 days before each date (a gap longer than two weeks
-    of holidays cannot occur); the holiday set is a bounded calendar table and
-    is broadcast.
+    ``holidays`` is a calendar (one row per closed day); by default the US federal holidays of
+    all years that the dates fall in. The days before each date are tried as far back as the
+    calendar's longest closure reaches.
     """
+    if holidays is None:
+        first, last = df.agg(F.year(F.min(date_col)), F.year(F.max(date_col))).first()
+        holidays = holidays_frame(df.sparkSession, us_federal_holidays(first - 1, last + 1)
+                                  if first else [])
+    closed = {r["holiday"] for r in holidays.where("holiday is not null").distinct().collect()}
     cands = (
         df.select(date_col).distinct()
-        .withColumn("_back", F.explode(F.sequence(F.lit(1), F.lit(14))))
+        .withColumn("_back", F.explode(F.sequence(F.lit(1), F.lit(_longest_closure(closed) + 1))))
         .withColumn("_cand", F.date_sub(F.col(date_col), F.col("_back")))
         .where(F.dayofweek("_cand").between(2, 6))
-        .join(F.broadcast(holidays.select(F.col("holiday").alias("_cand"))), "_cand", "left_anti")
+        .join(holidays.select(F.col("holiday").alias("_cand")), "_cand", "left_anti")
         .groupBy(date_col).agg(F.max("_cand").alias(out_col))
     )
     return df.join(cands, date_col, "left")

@@ -206,6 +206,13 @@ def union_sequencing(results: DataFrame, mappings: Sequence[str] = ("mouse", "hu
     return out
 
 
+def one_result_per_cell(sequencing: DataFrame) -> DataFrame:
+    """Of each cell's sequencing results the last by batch name, then by region and outcome."""
+    rest = [c for c in sequencing.columns if c != "cell_name"]
+    return (sequencing.groupBy("cell_name").agg(F.max(F.struct(*rest)).alias("last"))
+            .select("cell_name", "last.*"))
+
+
 def attach_sequencing(recordings: DataFrame, sequencing: DataFrame) -> DataFrame:
     """Left match on exactly equal cell name; k matches give k rows."""
     return recordings.join(sequencing, "cell_name", "left")

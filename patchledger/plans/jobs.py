@@ -214,8 +214,7 @@ def union_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def previous_business_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """The previous business day of every experiment date."""
     days = Lab(spark, base_dir).ingested().select("experiment_date").distinct()
-    return calendars.previous_business_day(days, "experiment_date",
-                                           calendars.holidays_frame(spark))
+    return calendars.previous_business_day(days, "experiment_date")
 
 
 def previous_week(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def metrics_frame(lab: Lab, since: dt.date, with_features: bool = True,
     for part in parts:
         out = out.join(part.withColumnRenamed("directory", "storage_dir"), "storage_dir", "left")
     if with_sequencing:
-        out = qc.attach_sequencing(out, qc.union_sequencing(lab.table("sequencing_results")))
+        results = qc.union_sequencing(lab.table("sequencing_results"))
+        out = qc.attach_sequencing(out, qc.one_result_per_cell(results))
     states = qc.pivot_sweep_states(qc.latest_states_wide(
         lab.table("ephys_sweeps"), lab.table("ephys_stimuli"), lab.table("specimens"),
         cells=recordings.select("cell_name")))

@@ -56,6 +56,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     """
     (df.coalesce(1).write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 

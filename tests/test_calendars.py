@@ -9,12 +9,21 @@ def test_previous_business_day_skips_weekend_and_holiday(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, 16),), (dt.date(2024, 1, 15),),
                                   (dt.date(2024, 7, 5),)], "d date")
     got = {r["d"]: r["business_day"] for r in
-           C.previous_business_day(days, "d", C.holidays_frame(spark)).collect()}
+           C.previous_business_day(days, "d").collect()}
     assert got[dt.date(2024, 1, 16)] == dt.date(2024, 1, 12)
     assert got[dt.date(2024, 1, 15)] == dt.date(2024, 1, 12)
     assert got[dt.date(2024, 7, 5)] == dt.date(2024, 7, 3)
 
 
+def test_previous_business_day_beyond_a_long_closure_and_in_a_far_year(spark):
+    closed = [dt.date(2024, 12, 9) + dt.timedelta(days=k) for k in range(20)]
+    day = spark.createDataFrame([(dt.date(2024, 12, 30),)], "d date")
+    got = C.previous_business_day(day, "d", C.holidays_frame(spark, closed)).first()
+    assert got["business_day"] == dt.date(2024, 12, 6)
+    day = spark.createDataFrame([(dt.date(2040, 12, 26),)], "d date")
+    assert C.previous_business_day(day, "d").first()["business_day"] == dt.date(2040, 12, 24)
+
+
 def test_observed_holidays():
     hol = set(C.us_federal_holidays(2021, 2022))
     assert dt.date(2021, 12, 31) in hol      # New Year 2022 fell on a Saturday

@@ -7,7 +7,7 @@ from patchledger.sources.sinks import read_csv_table, write_csv_table
 def test_csv_round_trip_keeps_quotes_breaks_and_nulls(spark):
     # Made-up notes with the characters a CSV export must survive.
     rows = [("a", 1, 'said "hi", left'), ("b", 2, "line one\nline two"), ("c", None, ""),
-            ("d", 4, None)]
+            ("d", 4, None), ("e", 5, " SUCCESS ")]
     df = spark.createDataFrame(rows, "k string, n int, note string")
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "export")
     write_csv_table(df, path)
