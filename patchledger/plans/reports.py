@@ -21,7 +21,7 @@ from patchledger.operators import registry as reg
 from patchledger.plans.jobs import Reconciliation
 from patchledger.plans.lab import Lab, clean_attempts
 from patchledger.sources.sinks import (
-    read_csv_table, run_dir, with_position, write_csv_table, write_partitioned,
+    materialize, read_csv_table, run_dir, with_position, write_csv_table, write_partitioned,
 )
 
 REPORT_KEYS = ["cohort", "report_date"]
@@ -34,32 +34,46 @@ def publish_daily(spark: SparkSession, base_dir: str, days=None,
     """Write issues, gate and the reports of ready cohort-days; return the output folder.
 
     The matched rows are computed once and kept (memory, then disk) for the
-    three writes. Issues and gate are one table each per run; reports get one
-    folder per cohort and day. A day that is blocked or has no data gets no
-    report rows, and readers go through :func:`read_daily_reports`, which only
-    returns days the gate marks ready, so a report left from an earlier run of
-    a now-blocked day is never served.
+    three writes. Gate, issues and reports have one folder per cohort and day,
+    and a run replaces only those of the days it covers. Readers go through
+    :func:`read_daily_reports`, which only returns days the gate marks ready, so
+    a report left from an earlier run of a now-blocked day is never served;
+    likewise, only issues of days the gate marks blocked are current.
     """
     out_dir = out_dir or run_dir(spark, "daily_report")
     recon = Reconciliation(spark, base_dir, days)
     kept = [recon.by_cell.persist(), recon.by_tube.persist()]
-    issues = recon.numbered_issues()
-    issues.write.mode("overwrite").parquet(f"{out_dir}/issues")
-    gate = rec.quality_gate(recon.forms, recon.registry,
-                            spark.read.parquet(f"{out_dir}/issues"))
-    gate.write.mode("overwrite").parquet(f"{out_dir}/gate")
-    report = with_position(recon.report(spark.read.parquet(f"{out_dir}/gate")), REPORT_KEYS,
-                           ["tube_id", "cell_specimen_id"])
+    issues = materialize(recon.numbered_issues())
+    _replace_days(issues, f"{out_dir}/issues")
+    gate = materialize(rec.quality_gate(recon.forms, recon.registry, issues))
+    _replace_days(gate, f"{out_dir}/gate")
+    report = with_position(recon.report(gate), REPORT_KEYS, ["tube_id", "cell_specimen_id"])
+    _keep_columns(report, f"{out_dir}/reports")
     write_partitioned(report, f"{out_dir}/reports", REPORT_KEYS, ["position"])
     for df in kept:
         df.unpersist()
     return out_dir
 
 
+def _keep_columns(df: DataFrame, path: str) -> None:
+    """Note the columns of a table beside it; one without any day has no file to tell them."""
+    df.limit(0).write.mode("overwrite").parquet(f"{path}_columns")
+
+
+def _read_days(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(spark.read.parquet(f"{path}_columns").schema).parquet(path)
+
+
+def _replace_days(df: DataFrame, path: str) -> None:
+    _keep_columns(df, path)
+    (df.repartition(*REPORT_KEYS).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*REPORT_KEYS).parquet(path))
+
+
 def read_daily_reports(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published report rows of the days the gate currently marks ready."""
-    gate = spark.read.parquet(f"{out_dir}/gate")
-    reports = read_table_dir(spark, f"{out_dir}/reports")
+    gate = _read_days(spark, f"{out_dir}/gate")
+    reports = _read_days(spark, f"{out_dir}/reports")
     ready = gate.where(F.col("state") == "ready").select(*REPORT_KEYS)
     return reports.join(ready, REPORT_KEYS, "left_semi")
 
