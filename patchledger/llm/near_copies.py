@@ -4,7 +4,10 @@ Several independent trees branch the distinct shingle sets. A set goes to the no
 smallest shingle under the tree's hash function, so two sets with Jaccard similarity s share a
 node with probability s. Nodes with few sets are compared exhaustively. Larger ones branch
 again by further minwise tokens; a third of them branch twice, so that a pair at the threshold
-meets in one child on average however deep its tree is. Comparison is in two steps: byte
+meets in one child on average however deep its tree is. Tokens cannot part a large group of
+near copies, so the sets of a large node are first compared with the most typical one.
+Those linked by that share a label, and from then on only sets with different labels are
+compared: a node under one label is done. Comparison is in two steps: byte
 sketches single out the sets that may have a partner in their node, and only those sets are
 fetched whole and confirmed. At a similarity of 0.75 a pair misses all ten first nodes with a
 probability of one in a million.
@@ -62,8 +65,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _plausible(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-    """Of each node, the groups of sets whose sketches agree well enough."""
-    ids = rows.column("rep").to_numpy()
+    """Of each node, the groups of sets not yet linked whose sketches agree well enough."""
+    ids, labels = rows.column("rep").to_numpy(), rows.column("label").to_numpy()
     data = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint8)
     data = data.reshape(len(ids), FUNCTIONS)
     found, group = [], []
@@ -77,7 +80,8 @@ def _plausible(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
             near = np.zeros((len(own), len(own)), dtype=np.int8)
             for k in range(FUNCTIONS):
                 near += own[:, k, None] == own[None, :, k]
-        label = linked_labels(near >= SKETCH_MATCHES)
+        known = labels[start:stop]
+        label = linked_labels((near >= SKETCH_MATCHES) & (known[:, None] != known[None]))
         count = np.bincount(label, minlength=len(own))
         for first in np.flatnonzero(count > 1):
             members = np.unique(ids[start:stop][label == first])
@@ -101,6 +105,15 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["rep", "tokens"])
 
 
+def _fetch_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            tokens, bounds = shingle_sets(part.column("text"))
+            sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()),
+                                            pa.array(tokens.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["id", "set"])
+
+
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """Sizes of all pairwise intersections of a few sorted sets."""
     if len(sets) == 2:
@@ -146,16 +159,75 @@ def _confirm(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
         ["a", "b"])
 
 
-def _leaves(reps: DataFrame, limit: int, depth: int) -> DataFrame:
-    """Branch all trees until nodes hold at most ``limit`` sets: (node, rep, sketch)."""
+def _linked_to_pivots(large: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between the sets of large nodes and the most typical set of each such node.
+
+    Changed copies of one text are more like that text than like each other. Its sketch has the
+    most frequent byte of the node in nearly every place. Ties fall differently in each tree.
+    """
+    own = [F.hex(F.substring("sketch", k + 1, 1)) for k in range(FUNCTIONS)]
+    usual = small(store(large.groupBy("node").agg(
+        F.array(*[F.mode(x) for x in own]).alias("usual")), "near-copies"))
+    agreeing = sum(((x == F.col("usual")[k]).cast("int") for k, x in enumerate(own)), F.lit(0))
+    rank = agreeing + F.pmod(F.xxhash64("node", "rep"), F.lit(1 << 20)) / F.lit(1 << 20)
+    pivots = small(store(large.join(usual, "node").groupBy("node").agg(
+        F.max_by("rep", rank).alias("pivot")), "near-copies"))
+    pairs = store(large.join(pivots, "node").where("rep != pivot").select("rep", "pivot")
+                  .distinct(), "near-copies")
+
+    def sets(ids: DataFrame, name: str) -> DataFrame:
+        wanted = small(store(ids.distinct(), "near-copies"))
+        return (texts.join(wanted, F.col("doc_id") == F.col(name), "left_semi")
+                .mapInArrow(_fetch_arrays, "id bigint, set array<bigint>")
+                .toDF(name, f"{name}_set"))
+
+    both = F.size(F.array_intersect("rep_set", "pivot_set"))
+    union = F.size("rep_set") + F.size("pivot_set") - both
+    return (pairs.join(sets(pairs.select("rep"), "rep"), "rep")
+            .join(small(store(sets(pairs.select("pivot"), "pivot"), "near-copies")), "pivot")
+            .where(100 * both.cast("bigint") >= MIN_PERCENT * union.cast("bigint"))
+            .select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
+
+
+def _leaves(reps: DataFrame, texts: DataFrame, limit: int,
+            depth: int) -> tuple[DataFrame, DataFrame | None]:
+    """Branch all trees until nodes hold about ``limit`` sets: (node, rep, label, sketch).
+
+    Sets with the same label are known to be linked, by the links that are returned beside.
+    """
+    columns = ["node", "rep", "label", "sketch"]
     level = (reps.select("rep", "sketch", F.posexplode("roots").alias("tree", "token"))
-             .select(F.xxhash64("tree", "token").alias("node"), "rep", "sketch"))
-    leaves = []
+             .select(F.xxhash64("tree", "token").alias("node"), "rep",
+                     F.col("rep").alias("label"), "sketch"))
+    sizes = level.groupBy("node").count().where("count > 1")
+    level = store(level.join(sizes, "node"), "near-copies")
+    out = level.where(F.col("count") <= limit).select(*columns)
+    level = level.where(F.col("count") > limit)
+    if level.isEmpty():
+        return out, None
+    links = store(_linked_to_pivots(level, texts), "near-copies")
+    known = small(store(components(links, "a", "b"), "near-copies"))
+    level = (level.join(known, F.col("rep") == F.col("id"), "left")
+             .select("node", "rep", F.coalesce("component_id", "rep").alias("label"), "sketch"))
+
+    half = max(limit // 2, 1)
     for deep in range(depth + 1):
-        sizes = level.groupBy("node").count().where("count > 1")
-        level = store(level.join(sizes, "node"), "near-copies")
-        leaves.append(level.where(F.col("count") <= limit).select("node", "rep", "sketch"))
+        level = store(level, "near-copies")
+        sizes = (level.groupBy("node", "label").count().groupBy("node")
+                 .agg(F.sum("count").alias("count"), F.max("count").alias("most"),
+                      F.max_by("label", "count").alias("main")).where("count > most"))
+        level = level.join(small(store(sizes, "near-copies")), "node")
+        out = out.union(level.where(F.col("count") <= limit).select(*columns))
         level = level.where(F.col("count") > limit)
+        # One label and a few other sets: these meet every block of that label.
+        blocks = F.ceil(F.col("most") / half)
+        own = F.when(F.col("label") == F.col("main"),
+                     F.array(F.pmod(F.xxhash64("rep"), blocks))).otherwise(
+            F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+        few = F.col("count") - F.col("most") <= limit
+        out = out.union(level.where(few).withColumn("block", F.explode(own)).select(
+            F.xxhash64("node", "block").alias("node"), "rep", "label", "sketch"))
+        level = level.where(~few)
         if level.isEmpty():
             break
         if deep == depth:
@@ -163,11 +235,10 @@ def _leaves(reps: DataFrame, limit: int, depth: int) -> DataFrame:
             blocks = F.ceil(2 * F.col("count") / limit)
             block = F.pmod(F.xxhash64("rep"), blocks)
             other = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-            leaves.append(level.select("node", "rep", "sketch", block.alias("own"),
-                                       other.alias("other"))
-                          .select(F.xxhash64("node", F.least("own", "other"),
-                                             F.greatest("own", "other")).alias("node"),
-                                  "rep", "sketch"))
+            out = out.union(level.select(*columns, block.alias("own"), other.alias("other"))
+                            .select(F.xxhash64("node", F.least("own", "other"),
+                                               F.greatest("own", "other")).alias("node"),
+                                    "rep", "label", "sketch"))
             break
 
         def child(salt: int, deep: int = deep) -> F.Column:
@@ -175,12 +246,10 @@ def _leaves(reps: DataFrame, limit: int, depth: int) -> DataFrame:
             return F.xxhash64("node", which, F.substring("sketch", which.cast("int") + 1, F.lit(1)))
 
         second = F.when(F.pmod("node", F.lit(3)) == 0, child(1))
-        level = (level.select("rep", "sketch", F.explode(F.array(child(0), second)).alias("node"))
-                 .where("node is not null").select("node", "rep", "sketch"))
-    out = leaves[0]
-    for more in leaves[1:]:
-        out = out.union(more)
-    return out
+        level = (level.select("rep", "label", "sketch",
+                              F.explode(F.array(child(0), second)).alias("node"))
+                 .where("node is not null").select(*columns))
+    return out, links
 
 
 def near_copies(docs: DataFrame, node_limit: int = NODE_LIMIT, depth: int = DEPTH) -> DataFrame:
@@ -200,8 +269,9 @@ def near_copies(docs: DataFrame, node_limit: int = NODE_LIMIT, depth: int = DEPT
     reps = store(signed.where("doc_id is not null and n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("rep"), F.first("roots").alias("roots"),
         F.first("sketch").alias("sketch")), "near-copies")
-    groups = store(map_groups(_leaves(reps, node_limit, depth), "node", "node bigint, rep bigint",
-                              _plausible).distinct(), "near-copies")
+    leaves, known = _leaves(reps, texts, node_limit, depth)
+    groups = store(map_groups(leaves, "node", "node bigint, rep bigint", _plausible).distinct(),
+                   "near-copies")
     wanted = small(store(groups.select("rep").distinct(), "near-copies"))
     sets = (texts.join(wanted, F.col("doc_id") == F.col("rep"), "left_semi")
             .mapInArrow(_fetch, "rep bigint, tokens binary").distinct())
@@ -213,7 +283,8 @@ def near_copies(docs: DataFrame, node_limit: int = NODE_LIMIT, depth: int = DEPT
                .where("low != high").select("doc_id"))
     repeated = (signed.join(several, "doc_id").join(reps.select(*same, "rep"), same)
                 .select(F.col("rep").alias("a"), F.col("doc_id").alias("b")))
-    found = components(links.union(repeated), "a", "b")
+    links = links.union(repeated)
+    found = components(links if known is None else links.union(known), "a", "b")
     named = (reps.select(*same, "rep").join(found, F.col("rep") == F.col("id"), "left")
              .select(*same, F.coalesce("component_id", "rep").alias("group_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))

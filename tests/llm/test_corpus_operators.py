@@ -99,6 +99,26 @@ def test_near_copies(spark, limit, depth):
         i: (len(sets[i]), root[i]) for i in texts}
 
 
+def test_a_large_group_of_near_copies(spark):
+    # 300 slightly changed copies of one text, a chain that leads away from it, and other texts.
+    base, texts = prose(5, 100).split(), {}
+    for i in range(300):
+        texts[i] = " ".join([*base[:i % 90], f"w{i}", *base[i % 90 + 1:]])
+    for i in range(6):
+        texts[300 + i] = " ".join([f"v{k}" for k in range(8 * i)] + base[8 * i:])
+    texts |= {i: prose(i, 60) for i in range(400, 420)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    sets = {i: shingles(t) for i, t in texts.items()}
+    edges = [(a, b) for a, b in itertools.combinations(texts, 2)
+             if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    root = {i: i for i in texts}
+    while any(root[a] != root[b] for a, b in edges):
+        for a, b in edges:
+            root[a] = root[b] = min(root[a], root[b])
+    got = near_copies.near_copies(table, 40).collect()
+    assert {r.doc_id: r.component_id for r in got} == root
+
+
 def test_near_copies_of_odd_rows(docs, empty):
     got = near_copies.near_copies(docs)
     assert got.count() == docs.count() and near_copies.near_copies(empty).count() == 0
