@@ -324,16 +324,18 @@ class Reconciliation:
     def gate(self) -> DataFrame:
         return rec.quality_gate(self.forms, self.registry, self.issues())
 
-    def report(self, gate: DataFrame | None = None) -> DataFrame:
+    def report(self, gate: DataFrame | None = None,
+               codes: dict[str, str] | None = None) -> DataFrame:
         """Reconciled tubes of ready days, in the daily report's columns."""
         gate = self.gate() if gate is None else gate
         ready = gate.where(F.col("state") == "ready").select("cohort", "report_date")
         rows = self.by_cell.where(F.col("_f").isNotNull()).join(
             ready, ["cohort", "report_date"], "left_semi")
         ivscc = rec.assign_project_code(rows.where(F.col("cohort") == "ivscc"),
-                                        rules.IVSCC_PROJECT_RULES, rules.DEFAULT_PROJECT_KEY)
+                                        rules.IVSCC_PROJECT_RULES, rules.DEFAULT_PROJECT_KEY,
+                                        codes)
         hct = rec.assign_project_code(rows.where(F.col("cohort") == "hct"),
-                                      rules.HCT_PROJECT_RULES, rules.DEFAULT_PROJECT_KEY)
+                                      rules.HCT_PROJECT_RULES, rules.DEFAULT_PROJECT_KEY, codes)
         return ivscc.unionByName(hct).select(
             "cohort", "report_date", F.col("form_tube").alias("tube_id"), "blank_fill_date",
             F.col("experiment_date").alias("patch_date"),

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patchledger import rules
 from patchledger.functions import calendars
@@ -18,6 +19,7 @@ from patchledger.operators import attempts as att
 from patchledger.operators import outcomes as out
 from patchledger.operators import reconcile as rec
 from patchledger.operators import registry as reg
+from patchledger.plans.ingest import ATTEMPT_COLUMNS
 from patchledger.plans.jobs import Reconciliation
 from patchledger.plans.lab import Lab, clean_attempts
 from patchledger.sources.sinks import (
@@ -29,8 +31,8 @@ REPORT_KEYS = ["cohort", "report_date"]
 
 # ---- daily reconciliation report ---------------------------------------------------------
 
-def publish_daily(spark: SparkSession, base_dir: str, days=None,
-                  out_dir: str | None = None) -> str:
+def publish_daily(spark: SparkSession, base_dir: str, days=None, out_dir: str | None = None,
+                  codes: dict[str, str] | None = None) -> str:
     """Write issues, gate and the reports of ready cohort-days; return the output folder.
 
     The matched rows are computed once and kept (memory, then disk) for the
@@ -38,7 +40,8 @@ def publish_daily(spark: SparkSession, base_dir: str, days=None,
     and a run replaces only those of the days it covers. Readers go through
     :func:`read_daily_reports`, which only returns days the gate marks ready, so
     a report left from an earlier run of a now-blocked day is never served;
-    likewise, only issues of days the gate marks blocked are current.
+    likewise, only issues of days the gate marks blocked are current. ``codes`` maps
+    project keys to accounting codes.
     """
     out_dir = out_dir or run_dir(spark, "daily_report")
     recon = Reconciliation(spark, base_dir, days)
@@ -47,7 +50,7 @@ def publish_daily(spark: SparkSession, base_dir: str, days=None,
     _replace_days(issues, f"{out_dir}/issues")
     gate = materialize(rec.quality_gate(recon.forms, recon.registry, issues))
     _replace_days(gate, f"{out_dir}/gate")
-    report = with_position(recon.report(gate), REPORT_KEYS, ["tube_id", "cell_specimen_id"])
+    report = with_position(recon.report(gate, codes), REPORT_KEYS, ["tube_id", "cell_specimen_id"])
     _keep_columns(report, f"{out_dir}/reports")
     write_partitioned(report, f"{out_dir}/reports", REPORT_KEYS, ["position"])
     for df in kept:
@@ -90,9 +93,10 @@ DAILY_COLUMNS = ("cohort", "report_date", "tube_id", "blank_fill_date", "patch_d
                  "roi_minor", "comments", "project_code", "cell_specimen_id")
 
 
-def daily_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The daily job over every day: reports of ready cohort-days, read back."""
-    out_dir = publish_daily(spark, base_dir)
+def daily_report(spark: SparkSession, base_dir: str, days=None,
+                 codes: dict[str, str] | None = None) -> DataFrame:
+    """The daily job over ``days`` (default every day): reports of ready cohort-days, read back."""
+    out_dir = publish_daily(spark, base_dir, days, codes=codes)
     return read_daily_reports(spark, out_dir).select(*DAILY_COLUMNS)
 
 
@@ -138,23 +142,30 @@ def weekly_rows(lab: Lab, cohort: str, start: dt.date | None = None,
         F.coalesce(att.h("virus_enhancer"), F.lit("None")).alias("virus_enhancer"))
 
 
-def _weekly(spark: SparkSession, base_dir: str, cohort: str, columns) -> DataFrame:
-    rows = weekly_rows(Lab(spark, base_dir), cohort).withColumn("cohort", F.lit(cohort))
-    out_dir = run_dir(spark, f"weekly_report_{cohort}")
-    write_partitioned(rows.select("cohort", "week_start", "experiment_date", *columns),
-                      out_dir, ["cohort", "week_start"], ["experiment_date", "tube_id"])
-    back = spark.read.parquet(out_dir)
-    return back.select(*columns)
+def _published(df: DataFrame, job: str, keys: list[str], order: list[str]) -> DataFrame:
+    """Write one ordered report per key and read all of them back; there may be none."""
+    out_dir = run_dir(df.sparkSession, job)
+    write_partitioned(df, out_dir, keys, order)
+    return df.sparkSession.read.schema(df.schema).parquet(out_dir)
+
 
+def _weekly(spark: SparkSession, base_dir: str, cohort: str, columns, start, end) -> DataFrame:
+    rows = weekly_rows(Lab(spark, base_dir), cohort, start, end)
+    rows = rows.select(F.lit(cohort).alias("cohort"), "week_start", "experiment_date", *columns)
+    return _published(rows, f"weekly_report_{cohort}", ["cohort", "week_start"],
+                      ["experiment_date", "tube_id"]).select(*columns)
 
-def weekly_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ivscc weekly job: one ordered report per week, all weeks of the tables."""
-    return _weekly(spark, base_dir, "ivscc", WEEKLY_COLUMNS)
 
+def weekly_report(spark: SparkSession, base_dir: str, start: dt.date | None = None,
+                  end: dt.date | None = None) -> DataFrame:
+    """The ivscc weekly job: one ordered report per week from ``start`` to ``end``."""
+    return _weekly(spark, base_dir, "ivscc", WEEKLY_COLUMNS, start, end)
 
-def weekly_report_hct(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def weekly_report_hct(spark: SparkSession, base_dir: str, start: dt.date | None = None,
+                      end: dt.date | None = None) -> DataFrame:
     """The hct weekly job: eight columns, one ordered report per week."""
-    return _weekly(spark, base_dir, "hct", WEEKLY_HCT_COLUMNS)
+    return _weekly(spark, base_dir, "hct", WEEKLY_HCT_COLUMNS, start, end)
 
 
 OPERATOR_DAILY_COLUMNS = ("rig_operator", "patch_date", "patch_time", "blank_fill_date",
@@ -164,13 +175,12 @@ OPERATOR_DAILY_COLUMNS = ("rig_operator", "patch_date", "patch_time", "blank_fil
                           "retrograde_hemisphere", "retrograde_region", "retrograde_exp")
 
 
-def operator_daily_rows(lab: Lab, day: dt.date | None = None) -> DataFrame:
+def operator_daily_rows(lab: Lab, days=None) -> DataFrame:
     """Each day's ivscc successes (with or without tube), left-joined to the registry by tube."""
     df = clean_attempts(lab.ingested(), "ivscc", tubes_only=False)
     df = df.where(F.col("form_path").startswith("/lab/forms/ivscc/")
                   & (F.col("status_recoded") == "SUCCESS"))
-    if day is not None:
-        df = df.where(F.col("experiment_date") == F.lit(day))
+    df = reg.restrict_days(df, "experiment_date", days)
     none = lambda c: F.coalesce(c.cast("string"), F.lit("None"))  # null shown as 'None'
     attempts = df.select(
         "form_path", "attempt", "rig_operator", F.col("experiment_date").alias("patch_date"),
@@ -188,13 +198,11 @@ def operator_daily_rows(lab: Lab, day: dt.date | None = None) -> DataFrame:
     return enriched.withColumn("form_tube", F.col("tube_id"))
 
 
-def operator_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The operator daily job over every day: one ordered report per day, read back."""
-    rows = operator_daily_rows(Lab(spark, base_dir)).select(*OPERATOR_DAILY_COLUMNS)
-    out_dir = run_dir(spark, "operator_daily")
-    write_partitioned(rows, out_dir, ["patch_date"], ["patch_time", "form_cell", "form_tube"])
-    back = spark.read.parquet(out_dir).withColumn("patch_date", F.col("patch_date").cast("date"))
-    return back.select(*OPERATOR_DAILY_COLUMNS)
+def operator_daily(spark: SparkSession, base_dir: str, days=None) -> DataFrame:
+    """The operator daily job over ``days`` (default every day): one ordered report per day."""
+    rows = operator_daily_rows(Lab(spark, base_dir), days).select(*OPERATOR_DAILY_COLUMNS)
+    return _published(rows, "operator_daily", ["patch_date"],
+                      ["patch_time", "form_cell", "form_tube"]).select(*OPERATOR_DAILY_COLUMNS)
 
 
 # ---- raw extracts, outcomes and the master table -----------------------------------------
@@ -210,23 +218,24 @@ def raw_extract_rows(lab: Lab, start: dt.date | None = dt.date(2017, 10, 1),
     return out.raw_extract_sets(att.split_by_outcome(df))
 
 
-def raw_extracts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the three extracts as headed CSVs ordered by date; return them read back."""
-    rows = raw_extract_rows(Lab(spark, base_dir)).select(*RAW_COLUMNS)
+def raw_extracts(spark: SparkSession, base_dir: str, start: dt.date | None = dt.date(2017, 10, 1),
+                 end: dt.date | None = None) -> DataFrame:
+    """Write the three extracts as headed CSVs ordered by date; return their main columns.
+
+    The files hold every ingest column. Forms are parsed once for all three.
+    """
+    rows = materialize(raw_extract_rows(Lab(spark, base_dir), start, end)
+                       .select("extract", *ATTEMPT_COLUMNS))
     out_dir = run_dir(spark, "raw_extracts")
     schema = rows.drop("extract").schema
+    order = [F.col("experiment_date").asc_nulls_last(), "form_path",
+             F.col("attempt").asc_nulls_first()]
     parts = []
     for name in ("all", "success_tube", "success_no_tube"):
-        part = rows.where(F.col("extract") == name).drop("extract").orderBy(
-            F.col("experiment_date").asc_nulls_last(), "form_path",
-            F.col("attempt").asc_nulls_first())
-        write_csv_table(part, f"{out_dir}/{name}")
-        parts.append(read_csv_table(spark, f"{out_dir}/{name}", schema)
-                     .withColumn("extract", F.lit(name)))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result.select(*RAW_COLUMNS)
+        path = f"{out_dir}/{name}"
+        write_csv_table(rows.where(F.col("extract") == name).drop("extract"), path, order)
+        parts.append(read_csv_table(spark, path, schema).withColumn("extract", F.lit(name)))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select(*RAW_COLUMNS)
 
 
 def recombine_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,73 +264,54 @@ def label_congruency(spark: SparkSession, base_dir: str) -> DataFrame:
         "form_path", "attempt", "form_cell", "registry_cell", "label")
 
 
-def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every attempt outcome, cleaned with the main profile, joined by tube to the registry.
+def _text_fields(kind: T.StructType, path: str, name: str) -> list[Column]:
+    """All fields of a nested struct as flat columns, named by their path."""
+    out = []
+    for field in kind.fields:
+        at, flat = f"{path}.{field.name}", f"{name}_{field.name}"
+        if isinstance(field.dataType, T.StructType):
+            out += _text_fields(field.dataType, at, flat)
+        else:
+            out.append(F.col(at).alias(flat))
+    return out
+
 
-    The cleaned attempt columns come first, then the registry's, then the
-    congruency label; rows are ordered by date (newest first), slice and cell.
+def master_rows(ingested: DataFrame, registry: DataFrame,
+                start: dt.date | None = dt.date(2017, 10, 1)) -> DataFrame:
+    """Every attempt outcome since ``start``, cleaned and joined by tube to the registry.
+
+    Columns come in four groups: ingested and cleaned values, the form's header fields
+    (``header_...``), the attempt's fields as entered (``attempt_...``) and the registry's
+    (``registry_...``); the congruency label is last. Outcomes are recombined before cleaning,
+    so that a success without a tube has the tube id ``NA`` and the tube status ``No Tube``.
     """
+    labelled = att.split_by_outcome(att.filter_period(ingested, start, None))
+    rows = out.recombine_outcomes(out.raw_extract_sets(labelled)).drop("extract", "outcome")
+    cleaned = clean_attempts(rows, "ivscc", tubes_only=False)
+    own = [c for c in cleaned.columns if c not in ("h", "a", "vparts") and not c.startswith("_")]
+    wide = cleaned.select(*own, *_text_fields(cleaned.schema["h"].dataType, "h", "header"),
+                          *_text_fields(cleaned.schema["a"].dataType, "a", "attempt"))
+    cells = registry.select("tube_id", "cell_name", *[
+        F.col(c).alias(f"registry_{c}") for c in registry.columns if c not in ("tube_id", "cell_name")])
+    return out.label_congruency(out.enrich_with_registry(
+        wide.withColumnRenamed("cell_id", "form_cell"), cells))
+
+
+def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The master table, ordered by date (newest first), slice and cell."""
     lab = Lab(spark, base_dir)
-    cleaned = clean_attempts(lab.ingested(), "ivscc", tubes_only=False)
-    labelled = att.split_by_outcome(att.filter_period(cleaned, dt.date(2017, 10, 1), None))
-    rows = out.recombine_outcomes(out.raw_extract_sets(labelled))
-    jem = rows.select(
-        "form_version", F.col("date_us").alias("date_patch"),
-        F.col("time_text").alias("time_patch"), F.col("date_iso").alias("date_patch_ymd"),
-        F.col("year").alias("date_patch_y"), F.col("month").alias("date_patch_m"),
-        F.col("day").alias("date_patch_d"), att.h("acsfProductionDate").alias("date_acsf"),
-        att.h("acsfType").alias("acsf_type"), F.col("blank_fill_date").alias("date_blank"),
-        att.h("internalFillDate").alias("date_internal"),
-        att.h("misinformation").alias("status_misinformation"),
-        F.col("species").alias("jem_species"), F.col("slice_name").alias("slice_specimen"),
-        F.col("cell_id").alias("form_cell"), "tube_status", "tube_id", "rig_operator",
-        att.h("rigNumber").alias("rig_number"), "attempt",
-        att.a("experiment_cell_attached.cell_attached_status").alias("cell_attached_status"),
-        att.a("experiment_cell_attached.cell_attached_status_failure")
-        .alias("cell_attached_status_failure"),
-        att.a("experiment_break_in.break_in_status").alias("break_in_status"),
-        att.a("experiment_break_in.break_in_status_failure").alias("break_in_status_failure"),
-        F.col("status").alias("status_success_failure"),
-        att.a("stimulusSet").alias("stimulus_set"), F.col("reporter").alias("status_reporter"),
-        att.a("approach.virusCell").alias("cell_virus_enhancer"),
-        F.col("roi_class").alias("roi_super"), "roi_major_minor", "roi_major", "roi_minor",
-        att.a("approach.cellHealth").alias("cell_health"),
-        att.a("extraction.fillquality").alias("health_fill_quality"),
-        F.col("post_patch").alias("nucleus_post_patch"),
-        att.a("extraction.nucleus").alias("nucleus_sucked"),
-        F.col("end_pipette_resistance").alias("res_final_seal"), "depth",
-        F.col("bath_resistance").alias("in_bath_resistance"),
-        att.a("experiment_in_bath.in_bath_clog").alias("in_bath_clog"),
-        F.col("pressure_applied").alias("pressure_extraction"),
-        F.col("retraction_pressure").alias("pressure_retraction"),
-        F.col("extraction_wait").alias("time_duration_experiment"),
-        F.col("extraction_duration").alias("time_duration_extraction"),
-        F.col("retraction_duration").alias("time_duration_retraction"),
-        "time_start", "break_in_end", "time_extraction_start", "time_extraction_end",
-        "time_retraction_end", att.h("virus_enhancer").alias("virus_enhancer"),
-        att.h("dic").alias("dic"), "slice_level_project", "project_nucleus",
-        F.col("project_name").alias("project_name"),
-        att.h("sliceNotes").alias("notes_overall"), att.a("qcNotes").alias("notes_qc"),
-        att.a("extraction.extractionNotes").alias("notes_extraction"),
-        att.a("freeFailureNotes").alias("notes_failure"),
-        att.h("slice_quality.timeSliceEval").alias("time_slice_eval"),
-        att.h("slice_quality.sliceHealth").alias("slice_health"),
-        "experiment_date", "form_path")
-    registry = lab.normalized_registry().select(
-        "tube_id", "cell_name", F.col("species").alias("registry_species"), "project_code",
-        F.col("donor_name").alias("registry_slice_specimen"), "cell_reporter", "structure",
-        "histology_well_name", "specimen_id", F.col("genotype").alias("slice_genotype"),
-        F.col("cell_depth").alias("registry_depth"))
-    enriched = out.label_congruency(out.enrich_with_registry(jem, registry))
-    return enriched.orderBy(F.col("experiment_date").desc_nulls_last(),
-                            F.col("slice_specimen").asc_nulls_last(),
-                            F.col("form_cell").asc_nulls_last())
-
-
-def shipment_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Collaborator tubes of every shipment folder, cleaned, left-joined by cell (14 columns).
-
-    Nothing is reported for a folder when it or the registry side is empty.
+    return master_rows(lab.ingested(), lab.normalized_registry()).orderBy(
+        F.col("experiment_date").desc_nulls_last(), F.col("slice_name").asc_nulls_last(),
+        F.col("form_cell").asc_nulls_last())
+
+
+def shipment_report(spark: SparkSession, base_dir: str, ranges=None,
+                    codes: dict[str, str] | None = None) -> DataFrame:
+    """Publish the collaborator tubes of every shipment folder, left-joined by cell (14 columns).
+
+    One report per folder, ordered by date and tube. ``ranges`` limits the registry's tube
+    numbers, ``codes`` maps project keys to accounting codes. Without any registry cell nothing
+    is reported.
     """
     lab = Lab(spark, base_dir)
     df = clean_attempts(lab.ingested(), "collab")
@@ -329,23 +319,28 @@ def shipment_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "shipment", F.regexp_extract("form_path", r"^/lab/forms/collab/([^/]+)/", 1))
     df = df.withColumn("form_tube", F.col("tube_id"))
     df = rec.assign_project_code(df, rules.COLLAB_PROJECT_RULES,
-                                 rules.COLLAB_DEFAULT_PROJECT_KEY)
+                                 rules.COLLAB_DEFAULT_PROJECT_KEY, codes)
     cells = reg.cohort_registry(
-        *lab.registry_tables(), prefixes=rules.COLLAB_REGISTRY_PREFIXES,
+        *lab.registry_tables(), prefixes=rules.COLLAB_REGISTRY_PREFIXES, ranges=ranges,
         columns=("cell_name", "species", "external_donor_name", "genotype"))
     cells = cells.select(F.col("cell_name").alias("_cell"),
                          F.col("species").alias("registry_species"),
                          F.col("external_donor_name").alias("specimen_id"),
                          F.col("genotype").alias("cell_line"))
+    if cells.isEmpty():
+        df = df.where(F.lit(False))
     joined = df.join(cells, F.col("cell_id") == F.col("_cell"), "left")
-    return joined.select(
-        "shipment", F.col("tube_id").alias("patch_tube_name"), "blank_fill_date",
+    rows = joined.select(
+        "shipment", F.col("tube_id").alias("patch_tube_name"),
+        att.h("blankFillDate").alias("blank_fill_date"),
         F.col("experiment_date").alias("patch_date"),
         F.lit(None).cast("date").alias("library_prep_date"),
         F.col("registry_species").alias("species"), "specimen_id", "cell_line", "roi_major",
         "roi_minor", F.col("post_patch").alias("comments"), "project_code",
         F.col("cell_id").alias("cell_specimen_id"), att.h("prep_type").alias("prep_type"),
         att.h("expt_type").alias("expt_type"))
+    return _published(rows, "shipment_report", ["shipment"],
+                      ["patch_date", "patch_tube_name"]).select(*rows.columns)
 
 
 def write_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:

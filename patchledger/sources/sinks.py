@@ -47,14 +47,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
+def write_csv_table(df: DataFrame, path: str, order=()) -> None:
     """One headed CSV (no index column) that round-trips text with commas, quotes and
     line breaks, and keeps null apart from empty text. Replaces the previous export.
 
-    Rows are gathered into a single ordered file, which is the export's purpose;
-    callers export report-sized tables, not raw inputs.
+    Rows are gathered into a single file, sorted by ``order``, which is the export's purpose;
+    only this last step runs in one task.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    one = df.repartition(1)
+    one = one.sortWithinPartitions(*order) if order else one
+    (one.write.mode("overwrite")
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
