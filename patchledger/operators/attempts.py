@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from patchledger import rules
 from patchledger.functions import regions
@@ -322,19 +323,22 @@ def conform_schema(df: DataFrame, spec=DEFAULT_CONFORM_SPEC) -> DataFrame:
     cols = []
     for name, source, constant in spec:
         if source is None:
-            cols.append(F.lit(constant).cast("string").alias(name))
-            continue
-        try:
-            df.select(source)
-            value = F.col(source)
-        except Exception:
-            value = F.lit(None)
-        if name != "attempt":
-            value = value.cast("string")
-        cols.append(value.alias(name))
+            value = F.lit(constant)
+        else:
+            value = F.col(source) if _has_field(df.schema, source) else F.lit(None)
+        cols.append(value.cast("int" if name == "attempt" else "string").alias(name))
     return df.select(*cols)
 
 
+def _has_field(kind: T.DataType, path: str) -> bool:
+    """Whether a frame's schema has a column, or a field inside structs, of this dotted path."""
+    for name in path.split("."):
+        if not isinstance(kind, T.StructType) or name not in kind.names:
+            return False
+        kind = kind[name].dataType
+    return True
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Stack attempt batches aligned by column name; absent columns become null."""
     out = batches[0]

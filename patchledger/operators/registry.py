@@ -19,6 +19,7 @@ from patchledger.functions.values import (
     exact_recode, in_ranges, starts_with_any, tube_date, tube_number, tube_operator_code,
     tube_prefix, tube_team_number,
 )
+from patchledger.sources.sinks import materialize
 from patchledger.sources.tables import small
 
 
@@ -153,10 +154,11 @@ def global_position(ordered: DataFrame, out_col: str = "position") -> DataFrame:
     """1-based position of every row of an already sorted frame, without one-task windows.
 
     Rows get their index inside their partition; per-partition counts (one
-    small row per partition) give each partition's starting offset.
+    small row per partition) give each partition's starting offset. The sorted rows
+    are stored first, since a second sort could split them into other ranges.
     """
-    with_part = (ordered.withColumn("_part", F.spark_partition_id())
-                 .withColumn("_mono", F.monotonically_increasing_id()))
+    with_part = materialize(ordered.withColumn("_part", F.spark_partition_id())
+                            .withColumn("_mono", F.monotonically_increasing_id()))
     counts = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(
