@@ -282,15 +282,15 @@ def test_domain_scores(spark, empty):
         table, table.where("doc_id in (1, 5)")).collect()}
 
     def grams(text):
-        data = b"\0" * 3 + (text or "").lower().encode()
-        return [data[i:i + 4] for i in range(len(data) - 3)]
+        data = b"\0" * 4 + (text or "").lower().encode()
+        return [data[i:i + 5] for i in range(len(data) - 4)]
 
     def chance(counts, gram):
-        out = (sum(n for g, n in counts.items() if g[3:] == gram[3:]) + 1) / (
+        out = (sum(n for g, n in counts.items() if g[4:] == gram[4:]) + 1) / (
             sum(counts.values()) + 256)
-        for size in (2, 4):
-            seen = sum(n for g, n in counts.items() if g[4 - size:] == gram[4 - size:])
-            context = sum(n for g, n in counts.items() if g[4 - size:3] == gram[4 - size:3])
+        for size in (3, 5):
+            seen = sum(n for g, n in counts.items() if g[5 - size:] == gram[5 - size:])
+            context = sum(n for g, n in counts.items() if g[5 - size:4] == gram[5 - size:4])
             out = (seen + 5 * out) / (context + 5)
         return out
 
@@ -303,3 +303,12 @@ def test_domain_scores(spark, empty):
                                          abs=1e-6)
     assert got[3].score is None and got[4].n_tokens == 0
     assert domain_scoring.score_domain(empty, table).count() == 0
+
+
+def test_domain_scores_use_four_bytes_of_context(spark):
+    # Only the byte four places back tells whether y or z follows.
+    table = spark.createDataFrame([(1, "abcdy " * 50 + "ebcdz " * 50), (2, "abcdz " * 50 + "ebcdy " * 50),
+                                   (3, "abcdy"), (4, "abcdz")], "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in domain_scoring.score_domain(
+        table, table.where("doc_id = 1")).collect()}
+    assert got[3] < got[4] - 0.1
