@@ -181,6 +181,21 @@ def recording_features(specimens: DataFrame, roi_results: DataFrame, projects: D
     return out.drop("project_id", "parent_id")
 
 
+FEATURE_COLUMNS = (
+    "vrest", "ri", "tau", "sag", "vm_for_sag", "latency", "avg_isi", "adaptation", "f_i_curve_slope",
+    *(f"{value}_{family}" for family in ("long_square", "short_square", "ramp")
+      for value in ("threshold_v", "threshold_i", "threshold_t", "peak_v", "peak_t", "trough_v",
+                    "trough_t", "fast_trough_v", "fast_trough_t", "slow_trough_v", "slow_trough_t",
+                    "upstroke_downstroke_ratio")),
+    "has_delay", "has_pause", "has_burst")
+
+
+def attach_features(recordings: DataFrame, features: DataFrame) -> DataFrame:
+    """Left-join each cell's electrophysiology features, of which it has one row at most."""
+    own = features.select(F.col("specimen_id").alias("cell_id"), *FEATURE_COLUMNS)
+    return recordings.join(own, "cell_id", "left")
+
+
 RECORDING_COLUMNS = ("cell_id", "cell_name", "tube_id", "rig_operator", "specimen_workflow_state",
                      "project_code", "roi_result_id", "storage_dir", "created_at",
                      "recording_date", "roi_workflow_state", "seal_gohm")

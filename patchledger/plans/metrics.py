@@ -27,6 +27,8 @@ def metrics_frame(lab: Lab, since: dt.date, with_features: bool = True,
     out = recordings
     for part in parts:
         out = out.join(part.withColumnRenamed("directory", "storage_dir"), "storage_dir", "left")
+    if with_features:
+        out = qc.attach_features(out, lab.table("ephys_features"))
     if with_sequencing:
         results = qc.union_sequencing(lab.table("sequencing_results"))
         out = qc.attach_sequencing(out, qc.one_result_per_cell(results))
