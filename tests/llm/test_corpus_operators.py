@@ -209,11 +209,25 @@ def test_lines(spark, empty):
             (4, line.replace("several places", "several place")), (5, ""), (5, "")]
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = sorted((r.doc_id, r.text, r.lines_dropped)
-                 for r in similar_lines.drop_similar_lines(table).where("doc_id < 4").collect())
-    assert got == [(1, f"{line}\n{far}", 0), (2, "new start here\n---\n---", 1), (3, None, 0)]
+                 for r in similar_lines.drop_similar_lines(table).where("doc_id < 5").collect())
+    assert got == [(1, f"{line}\n{far}", 0), (2, "new start here\n---\n---", 1), (3, None, 0),
+                   (4, "", 1)]
     assert similar_lines.drop_similar_lines(empty).count() == 0
 
 
+def test_lines_with_a_changed_word(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(400):
+        words = ["".join(rng.choice(list("abcdefghiklmnoprstu"), 5)) for _ in range(12)]
+        rows.append((i, " ".join(words)))
+        words[rng.integers(12)] = "other"
+        rows.append((1000 + i, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = similar_lines.drop_similar_lines(table).where("lines_dropped = 1")
+    assert got.where("doc_id < 1000").isEmpty() and got.count() >= 396
+
+
 def test_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
