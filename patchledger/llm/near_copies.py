@@ -3,14 +3,16 @@
 Several independent trees branch the distinct shingle sets. A set goes to the node of its
 smallest shingle under the tree's hash function, so two sets with Jaccard similarity s share a
 node with probability s. Nodes with few sets are compared exhaustively. Larger ones branch
-again by further minwise tokens; a third of them branch twice, so that a pair at the threshold
-meets in one child on average however deep its tree is. Tokens cannot part a large group of
+twice by further minwise tokens, which each tree has of its own, so that a pair at the threshold
+meets in one and a half children on average and its line seldom dies out. A node that hardly parts
+is compared block by block, which takes fewer copies than branching on. Tokens cannot part a large group of
 near copies, so the sets of a large node are first compared with the most typical one.
 Those linked by that share a label, and from then on only sets with different labels are
 compared: a node under one label is done. Comparison is in two steps: byte
 sketches single out the sets that may have a partner in their node, and only those sets are
-fetched whole and confirmed. At a similarity of 0.75 a pair misses all ten first nodes with a
-probability of one in a million.
+fetched whole and confirmed. At a similarity of 0.75 a pair
+is parted in one tree with a probability of a third however deep it is, and in all thirteen with one
+of about one in a million.
 """
 
 from __future__ import annotations
@@ -28,15 +30,17 @@ from patchledger.llm.corpus import (documents, keep_rows, linked_labels, map_gro
 from patchledger.llm.shingles import mix, shingle_sets
 from patchledger.sources.tables import small
 
-TREES = 10
+TREES = 13
 FUNCTIONS = 48
+# Functions by which the nodes of one tree branch.
+BRANCHINGS = 24
 NODE_LIMIT = 1000
 DEPTH = 12
 MIN_PERCENT = 75
 # Equal sketch bytes of 48: five standard deviations below the mean at a similarity of 0.75.
 SKETCH_MATCHES = 21
 
-_ODD = mix(np.arange(1, FUNCTIONS + 1, dtype=np.uint64)) | np.uint64(1)
+_ODD = mix(np.arange(1, FUNCTIONS + TREES * BRANCHINGS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,11 +51,15 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.diff(bounds)
             full = np.flatnonzero(sizes)
             mins = np.zeros((len(sizes), FUNCTIONS), dtype=np.uint64)
+            turns = np.zeros((len(sizes), TREES * BRANCHINGS), dtype=np.uint8)
             prints = np.zeros((2, len(sizes)), dtype=np.uint64)
             if len(full):
                 at = bounds[:-1][full]
                 for k in range(FUNCTIONS):
                     mins[full, k] = np.minimum.reduceat(tokens * _ODD[k], at)
+                for k in range(TREES * BRANCHINGS):
+                    least = np.minimum.reduceat(tokens * _ODD[FUNCTIONS + k], at)
+                    turns[full, k] = least.astype(np.uint8)
                 for k in range(2):
                     prints[k, full] = np.add.reduceat(mix(tokens + _ODD[k]), at)
             roots = pa.FixedSizeListArray.from_arrays(
@@ -60,8 +68,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_hash"), pa.array(sizes),
                  *(pa.array(x.view(np.int64)) for x in prints), roots,
-                 pa.array([row.tobytes() for row in sketch], pa.binary())],
-                ["doc_id", "text_hash", "n_shingles", "print1", "print2", "roots", "sketch"])
+                 pa.array([row.tobytes() for row in sketch], pa.binary()),
+                 pa.array([row.tobytes() for row in turns], pa.binary())],
+                ["doc_id", "text_hash", "n_shingles", "print1", "print2", "roots", "sketch", "turns"])
 
 
 def _plausible(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
@@ -196,9 +205,10 @@ def _leaves(reps: DataFrame, texts: DataFrame, limit: int,
     Sets with the same label are known to be linked, by the links that are returned beside.
     """
     columns = ["node", "rep", "label", "sketch"]
-    level = (reps.select("rep", "sketch", F.posexplode("roots").alias("tree", "token"))
+    own = F.substring("turns", F.col("tree") * BRANCHINGS + 1, F.lit(BRANCHINGS))
+    level = (reps.select("rep", "sketch", "turns", F.posexplode("roots").alias("tree", "token"))
              .select(F.xxhash64("tree", "token").alias("node"), "rep",
-                     F.col("rep").alias("label"), "sketch"))
+                     F.col("rep").alias("label"), "sketch", own.alias("turns")))
     sizes = level.groupBy("node").count().where("count > 1")
     level = store(level.join(sizes, "node"), "near-copies")
     out = level.where(F.col("count") <= limit).select(*columns)
@@ -208,7 +218,8 @@ def _leaves(reps: DataFrame, texts: DataFrame, limit: int,
     links = store(_linked_to_pivots(level, texts), "near-copies")
     known = small(store(components(links, "a", "b"), "near-copies"))
     level = (level.join(known, F.col("rep") == F.col("id"), "left")
-             .select("node", "rep", F.coalesce("component_id", "rep").alias("label"), "sketch"))
+             .select("node", "rep", F.coalesce("component_id", "rep").alias("label"), "sketch",
+                     "turns", F.lit(None).cast("bigint").alias("before")))
 
     half = max(limit // 2, 1)
     for deep in range(depth + 1):
@@ -230,25 +241,25 @@ def _leaves(reps: DataFrame, texts: DataFrame, limit: int,
         level = level.where(~few)
         if level.isEmpty():
             break
+        # What tokens hardly part is compared block by block, each with each.
+        hard = F.lit(True) if deep == depth else F.coalesce(
+            2 * F.col("count") > F.col("before"), F.lit(False))
+        blocks = F.ceil(2 * F.col("count") / limit)
+        block = F.pmod(F.xxhash64("rep"), blocks)
+        other = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+        out = out.union(level.where(hard).select(*columns, block.alias("own"), other.alias("other"))
+                        .select(F.xxhash64("node", F.least("own", "other"),
+                                           F.greatest("own", "other")).alias("node"),
+                                "rep", "label", "sketch"))
         if deep == depth:
-            # What many tokens did not part is compared block by block, each with each.
-            blocks = F.ceil(2 * F.col("count") / limit)
-            block = F.pmod(F.xxhash64("rep"), blocks)
-            other = F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-            out = out.union(level.select(*columns, block.alias("own"), other.alias("other"))
-                            .select(F.xxhash64("node", F.least("own", "other"),
-                                               F.greatest("own", "other")).alias("node"),
-                                    "rep", "label", "sketch"))
             break
-
-        def child(salt: int, deep: int = deep) -> F.Column:
-            which = F.pmod(F.xxhash64("node", F.lit(deep), F.lit(salt)), F.lit(FUNCTIONS))
-            return F.xxhash64("node", which, F.substring("sketch", which.cast("int") + 1, F.lit(1)))
-
-        second = F.when(F.pmod("node", F.lit(3)) == 0, child(1))
-        level = (level.select("rep", "label", "sketch",
-                              F.explode(F.array(child(0), second)).alias("node"))
-                 .where("node is not null").select(*columns))
+        first = F.pmod(F.xxhash64("node", F.lit(deep)), F.lit(BRANCHINGS))
+        second = F.pmod(first + BRANCHINGS // 2, F.lit(BRANCHINGS))
+        children = F.array(*[F.xxhash64("node", which, F.substring(
+            "turns", which.cast("int") + 1, F.lit(1))) for which in (first, second)])
+        level = level.where(~hard).select("rep", "label", "sketch", "turns",
+                                          F.col("count").alias("before"),
+                                          F.explode(children).alias("node"))
     return out, links
 
 
@@ -264,11 +275,11 @@ def near_copies(docs: DataFrame, node_limit: int = NODE_LIMIT, depth: int = DEPT
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     signed = store(texts.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
         _sign, "doc_id bigint, text_hash bigint, n_shingles bigint, print1 bigint, print2 bigint,"
-               " roots array<bigint>, sketch binary"), "near-copies")
+               " roots array<bigint>, sketch binary, turns binary"), "near-copies")
     same = ["print1", "print2", "n_shingles"]
     reps = store(signed.where("doc_id is not null and n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("rep"), F.first("roots").alias("roots"),
-        F.first("sketch").alias("sketch")), "near-copies")
+        F.first("sketch").alias("sketch"), F.first("turns").alias("turns")), "near-copies")
     leaves, known = _leaves(reps, texts, node_limit, depth)
     groups = store(map_groups(leaves, "node", "node bigint, rep bigint", _plausible).distinct(),
                    "near-copies")
@@ -288,7 +299,7 @@ def near_copies(docs: DataFrame, node_limit: int = NODE_LIMIT, depth: int = DEPT
     named = (reps.select(*same, "rep").join(found, F.col("rep") == F.col("id"), "left")
              .select(*same, F.coalesce("component_id", "rep").alias("group_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
-    return (signed.drop("roots", "sketch").join(named, same, "left")
+    return (signed.drop("roots", "sketch", "turns").join(named, same, "left")
             .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 

@@ -119,6 +119,16 @@ def test_a_large_group_of_near_copies(spark):
     assert {r.doc_id: r.component_id for r in got} == root
 
 
+def test_near_copies_with_a_common_template(spark):
+    template = " ".join(f"form{i}" for i in range(74))
+    rows = [(2 * i + k, " ".join([template, *(f"both{i}x{j}" for j in range(8)),
+                                  *(f"own{i}x{k}x{j}" for j in range(12))]))
+            for i in range(1500) for k in range(2)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = near_copies.near_copies(table, node_limit=200)
+    assert got.where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_near_copies_of_odd_rows(docs, empty):
     got = near_copies.near_copies(docs)
     assert got.count() == docs.count() and near_copies.near_copies(empty).count() == 0
