@@ -43,11 +43,22 @@ VISITORS: dict[str, Callable[[Column], Column]] = {
     kind: _placeholder(kind) for kind in TOKENS_PER_UNIT}
 
 
-def visit(part: Column) -> Column:
-    out = escape(F.coalesce(part["text"], F.lit("")))
-    for kind, written in VISITORS.items():
-        out = F.when(part["kind"] == kind, written(part)).otherwise(out)
-    return out
+def write_parts(parts: Column) -> Column:
+    """The content of a turn in one text.
+
+    Neighbouring text parts are joined before they are escaped, as a control string may begin in
+    one and end in the next."""
+    def visit(state: Column, part: Column) -> Column:
+        written = F.lit(None).cast("string")
+        for kind, visitor in VISITORS.items():
+            written = F.when(part["kind"] == kind, visitor(part)).otherwise(written)
+        text = F.concat(state["text"], F.coalesce(part["text"], F.lit("")))
+        return F.when(written.isNull(), F.struct(state["done"].alias("done"), text.alias("text"))) \
+            .otherwise(F.struct(F.concat(state["done"], escape(state["text"]), written).alias("done"),
+                                F.lit("").alias("text")))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda state: F.concat(state["done"], escape(state["text"])))
 
 
 def _tokens(part: Column) -> Column:
@@ -76,7 +87,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     parts = F.coalesce("parts", F.array().cast(f"array<{PART}>"))
     written = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, visit), "").alias("content"),
+        write_parts(parts).alias("content"),
         F.transform(F.filter(parts, lambda p: p["kind"].isin(*TOKENS_PER_UNIT)),
                     lambda p: F.struct(p["kind"].alias("kind"), p["uri"].alias("uri"),
                                        _tokens(p).alias("tokens"))).alias("attached"))

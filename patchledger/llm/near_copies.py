@@ -266,8 +266,8 @@ def _leaves(reps: DataFrame, texts: DataFrame, limit: int,
 def near_copies(docs: DataFrame, node_limit: int = NODE_LIMIT, depth: int = DEPTH) -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
-    Returns per document doc_id, text_hash, n_shingles, component_id (smallest doc_id reachable
-    over links) and kept (doc_id = component_id). Texts that are null or have no words have an
+    Returns per document doc_id, n_shingles, component_id (smallest doc_id reachable over links),
+    kept (doc_id = component_id) and text_hash. Texts that are null or have no words have an
     empty set and link with nothing. Rows that share a doc_id count as one document, so their
     groups are joined. Rows without a doc_id take part in no group: component_id is null and kept
     is true. Other columns of ``docs`` are not read.
@@ -300,8 +300,10 @@ def near_copies(docs: DataFrame, node_limit: int = NODE_LIMIT, depth: int = DEPT
              .select(*same, F.coalesce("component_id", "rep").alias("group_id")))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id"))
     return (signed.drop("roots", "sketch", "turns").join(named, same, "left")
-            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+            .withColumn("component_id", component)
+            .select("doc_id", "n_shingles", "component_id",
+                    F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"),
+                    "text_hash"))
 
 
 def near_copy_groups(spark: SparkSession, base_dir: str) -> DataFrame:
