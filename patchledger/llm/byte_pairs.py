@@ -1,9 +1,10 @@
 """Encoding texts as byte-pair tokens, each distinct word once, and decoding them again.
 
-The tokens of a text are those of its words in order, so the corpus is reduced to a table of its
-distinct words before anything is encoded. Ids then return to the words' places: the most frequent
-words, a stated number, are known to every task; the places of all rarer ones are joined to the
-table by shuffle. Decoding joins ids to their pieces, a table as large as the vocabulary.
+The tokens of a text are those of its words in order, so the cluster counts the distinct words of
+the corpus and encodes them once. Ids then return to the places of their words. The table that every
+task holds for this is limited to a stated number of the most frequent words; the few places of rarer
+ones aren't worth a shuffle of the texts, and such a word is encoded with the texts around it.
+Decoding joins ids to their pieces, a table as large as the vocabulary.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from patchledger.llm.corpus import SLICE_BYTES, documents, slices, store
+from patchledger.llm.corpus import SLICE_BYTES, documents, slices
 from patchledger.llm.shingles import span_hashes, text_bytes
 
-# Words that every task knows, and the longest of them in characters: 20 MB or so at most.
+# Words in the table that every task holds, and the longest of them in characters: 20 MB or so.
 FREQUENT_WORDS = 1 << 18
 FREQUENT_LENGTH = 64
 
@@ -87,8 +88,8 @@ def _added_strings(tokenizer: str) -> list[bytes]:
     return [t.content.encode() for t in load_tokenizer(tokenizer).get_added_tokens_decoder().values()]
 
 
-def word_table(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Each distinct word of the texts once: word, count and its token ids."""
+def word_table(docs: DataFrame, tokenizer: str, most: int = FREQUENT_WORDS) -> DataFrame:
+    """The ``most`` most frequent words of all texts, each once, with its token ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole = _added_strings(tokenizer)
@@ -102,72 +103,19 @@ def word_table(docs: DataFrame, tokenizer: str) -> DataFrame:
                     ["word", "count"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_tokenizer(tokenizer)
         for batch in batches:
-            for part in slices(batch, "word"):
-                ids = [one.ids for one in model.encode_batch(part.column("word").to_pylist(),
-                                                             add_special_tokens=False)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("word"), part.column("count"), pa.array(ids, pa.list_(pa.int32()))],
-                    ["word", "count", "ids"])
+            ids = _encode_words(batch.column("word").to_pylist(), tokenizer)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))],
+                                             ["word", "ids"])
 
     words = docs.select("text").mapInArrow(count, "word string, count bigint")
-    return store(words.groupBy("word").agg(F.sum("count").alias("count"))
-                 .mapInArrow(encode, "word string, count bigint, ids array<int>"), "tokens")
-
-
-def _place_ids(docs: DataFrame, words: DataFrame, tokenizer: str, frequent: int) -> DataFrame:
-    """For each text the ids of its frequent words, and the places and texts of the others."""
-    known = (words.where(F.length("word") <= FREQUENT_LENGTH)
-             .orderBy(F.desc("count"), "word").limit(frequent).select("word", "ids").toArrow())
-    known = docs.sparkSession.sparkContext.broadcast(known.combine_chunks())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, table = _added_strings(tokenizer), known.value
-        number = {word: i for i, word in enumerate(table.column("word").to_pylist())}
-        column = pa.concat_arrays(table.column("ids").chunks or [pa.array([], pa.list_(pa.int32()))])
-        ids, sizes = column.flatten().to_numpy(), np.diff(column.offsets.to_numpy())
-        # The last row stands for every word that isn't here.
-        sizes = np.append(sizes, 0).astype(np.int64)
-        firsts = np.cumsum(sizes) - sizes
-        for batch in batches:
-            for part in slices(batch, "text", 2 * SLICE_BYTES):
-                data, bounds = text_bytes(part.column("text"))
-                begin = word_starts(data, bounds, whole)
-                words, which = distinct_words(data, begin)
-                rows = np.array([number.get(word, len(number)) for word in words], np.int64)[which]
-                total = np.r_[0, np.cumsum(sizes[rows])]
-                own = ids[np.repeat(firsts[rows] - total[:-1], sizes[rows]) + np.arange(total[-1])]
-                text_ends = np.searchsorted(begin, bounds)
-                id_bounds = total[text_ends]
-                gaps = np.flatnonzero(rows == len(number))
-                owner = np.searchsorted(text_ends, gaps, "right") - 1
-                spots = pa.StructArray.from_arrays(
-                    [pa.array((total[gaps] - id_bounds[owner]).astype(np.int32)),
-                     pa.array([words[i] for i in which[gaps]], pa.string())], ["at", "word"])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"),
-                     pa.ListArray.from_arrays(pa.array(id_bounds.astype(np.int32)), pa.array(own)),
-                     pa.ListArray.from_arrays(
-                         pa.array(np.searchsorted(gaps, text_ends).astype(np.int32)), spots)],
-                    ["doc_id", "ids", "gaps"])
+    return (words.groupBy("word").agg(F.sum("count").alias("count"))
+            .where(F.length("word") <= FREQUENT_LENGTH).orderBy(F.desc("count"), "word").limit(most)
+            .repartition("word").mapInArrow(encode, "word string, ids array<int>"))
 
-    placed = docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, ids array<int>, gaps array<struct<at: int, word: string>>")
-    return store(placed.withColumn("row", F.monotonically_increasing_id()), "tokens")
 
-
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _fill(ids: pa.Array, found: pa.Array) -> pa.Array:
-    out = []
-    for own, gaps in zip(ids, found):
-        own, gaps = own.values.to_numpy(), gaps.values
-        at, new = gaps.field("at").to_numpy(), gaps.field("ids")
-        order = np.argsort(at, kind="stable")
-        size = pc.list_value_length(new).to_numpy()[order]
-        out.append(np.insert(own, np.repeat(at[order], size),
-                             new.take(pa.array(order)).flatten().to_numpy()))
-    return pa.array(out, pa.list_(pa.int32()))
+def _encode_words(words: list[str], tokenizer: str) -> list[list[int]]:
+    return [one.ids for one in load_tokenizer(tokenizer).encode_batch(words, add_special_tokens=False)]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None,
@@ -176,20 +124,41 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None,
 
     Reads doc_id and text and returns doc_id and ids, a row for each row, repeated ones too. Null
     and empty texts have no ids. The string of a special token in a text becomes that token.
-    ``frequent`` says how many words each task holds; it changes the plan, not the result.
+    ``frequent`` says how many words the table holds; it changes the work, not the result.
     """
     path = tokenizer or default_tokenizer()
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    words = word_table(docs, path)
-    placed = _place_ids(docs, words, path, frequent)
-    # Two gaps of one text at the same place keep their order by the order of the array.
-    spots = placed.where(F.size("gaps") > 0).select("row", F.posexplode("gaps").alias("number", "gap"))
-    found = (spots.join(words, F.col("gap.word") == F.col("word")).groupBy("row")
-             .agg(F.sort_array(F.collect_list(F.struct("number", F.col("gap.at").alias("at"), "ids")))
-                  .alias("found")))
-    filled = placed.where(F.size("gaps") > 0).join(found, "row").select(
-        "doc_id", _fill("ids", "found").alias("ids"))
-    return placed.where(F.size("gaps") == 0).select("doc_id", "ids").union(filled)
+    table = docs.sparkSession.sparkContext.broadcast(word_table(docs, path, frequent).toArrow())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = _added_strings(path)
+        number = {word: i for i, word in enumerate(table.value.column("word").to_pylist())}
+        column = table.value.column("ids")
+        ids = pa.concat_arrays([pa.array([], pa.int32()), *(c.flatten() for c in column.chunks)])
+        sizes = pc.list_value_length(column).to_numpy().astype(np.int64)
+        ids, firsts = ids.to_numpy(), np.cumsum(sizes) - sizes
+        for batch in batches:
+            for part in slices(batch, "text", 2 * SLICE_BYTES):
+                data, bounds = text_bytes(part.column("text"))
+                begin = word_starts(data, bounds, whole)
+                words, which = distinct_words(data, begin)
+                rows = np.array([number.get(word, -1) for word in words], np.int64)
+                rare = np.flatnonzero(rows < 0)
+                new = _encode_words([words[i] for i in rare], path)
+                rows[rare] = len(sizes) + np.arange(len(rare))
+                new_sizes = np.array([len(x) for x in new], np.int64)
+                size = np.concatenate([sizes, new_sizes])[rows[which]]
+                first = np.concatenate([firsts, len(ids) + np.cumsum(new_sizes) - new_sizes])[rows[which]]
+                known = np.concatenate([ids, np.array([i for x in new for i in x], np.int32)])
+                total = np.r_[0, np.cumsum(size)]
+                own = known[np.repeat(first - total[:-1], size) + np.arange(total[-1])]
+                ends = total[np.searchsorted(begin, bounds)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"),
+                     pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own))],
+                    ["doc_id", "ids"])
+
+    return docs.mapInArrow(run, "doc_id bigint, ids array<int>")
 
 
 @lru_cache(maxsize=2)
