@@ -37,20 +37,23 @@ def _v(version: str) -> Column:
     return version_at_least(F.col("vparts"), version)
 
 
+def any_success(attempts: str) -> Column:
+    """Whether any attempt of a form has a status containing ``SUCCESS``."""
+    return F.exists(attempts, lambda x: F.coalesce(x["status"].contains("SUCCESS"), F.lit(False)))
+
+
 def flatten_attempts(forms: DataFrame) -> DataFrame:
     """One row per attempt of each good form, with a 1-based ordinal.
 
     A form with an empty attempt array gives one row with a null ordinal and
-    status ``NO ATTEMPTS``. ``_any_success`` tells whether any attempt of the
-    form has a status containing ``SUCCESS`` (computed before the explode).
+    status ``NO ATTEMPTS``. ``_any_success`` is computed before the explode.
     """
     base = forms.select(
         F.col("path").alias("form_path"), "modified_at",
         F.col("doc.limsSpecName").alias("slice_name"), "form_version", "vparts",
         "experiment_date",
         F.col("doc").dropFields("pipettes", "pipettesPatchSeqPilot").alias("h"),
-        F.exists("attempts", lambda x: F.coalesce(x["status"].contains("SUCCESS"), F.lit(False)))
-        .alias("_any_success"),
+        any_success("attempts").alias("_any_success"),
         F.posexplode_outer("attempts").alias("_pos", "a"),
     )
     attempt = (F.col("_pos") + 1).cast("int")
@@ -305,8 +308,8 @@ def form_cohort(path: Column) -> Column:
 DEFAULT_CONFORM_SPEC = (
     ("form_path", "form_path", None),
     ("attempt", "attempt", None),
-    ("cell_id", "a.pipetteSpecName", None),
-    ("status", "a.status", None),
+    ("cell_id", "cell_id", None),
+    ("status", "status", None),
     ("roi", "roi", None),
     ("post_patch", "a.extraction.postPatch", None),
     ("nucleus", "a.extraction.nucleus", None),

@@ -156,7 +156,7 @@ def extract_feature_states(sidecars: DataFrame) -> DataFrame:
 def recording_features(specimens: DataFrame, roi_results: DataFrame, projects: DataFrame,
                        project_codes: Iterable[str] | None = None,
                        operators: Iterable[str] | None = None) -> DataFrame:
-    """Registry cells with a tube, their recording result, project and slice."""
+    """Registry cells with a tube and a project, their recording result and slice."""
     cells = specimens.where(F.col("patched_cell_container").isNotNull()).select(
         F.col("id").alias("cell_id"), F.col("name").alias("cell_name"),
         F.col("patched_cell_container").alias("tube_id"),
@@ -172,7 +172,7 @@ def recording_features(specimens: DataFrame, roi_results: DataFrame, projects: D
     proj = projects.select(F.col("id").alias("project_id"), F.col("code").alias("project_code"))
     slices = specimens.select(F.col("id").alias("parent_id"), F.col("name").alias("slice_name"))
     out = (cells.join(results, "roi_result_id", "left")
-           .join(small(proj), "project_id", "left")
+           .join(small(proj), "project_id")
            .join(slices, "parent_id", "left"))
     if project_codes is not None:
         out = out.where(F.col("project_code").isin(*list(project_codes)))
@@ -251,61 +251,51 @@ def state_column(prefix: str) -> str:
     return prefix.lower()
 
 
-def _latest_by_prefix(rows: DataFrame, key: str, prefixes: Sequence[str],
-                      from_structs: bool) -> DataFrame:
-    """One row per ``key`` with, per prefix, the greatest (sweep_number, sweep_id, state)."""
-    aggs = []
-    for p in prefixes:
-        col = state_column(p)
-        if from_structs:
-            value = F.col(col)
-        else:
-            value = F.when(F.col("description").startswith(p),
-                           F.struct("sweep_number", "sweep_id", "workflow_state"))
-        aggs.append(F.max(value).alias(col))
-    return rows.groupBy(key).agg(*aggs)
-
-
-def latest_states_wide(sweeps: DataFrame, stimuli: DataFrame, specimens: DataFrame,
-                       prefixes: Sequence[str] = rules.CORE_STIMULI,
-                       cells: DataFrame | None = None) -> DataFrame:
-    """Per cell name, the latest (sweep_number, sweep_id, state) struct of each prefix.
-
-    Sweeps are first reduced per specimen (a hash aggregate with map-side
-    combine, so a stimulus holding a large share of all sweeps costs nothing
-    extra), then joined to specimen names and reduced again per name: two
-    cells sharing a name share their states.
+def latest_sweep_states(sweeps: DataFrame, stimuli: DataFrame, specimens: DataFrame,
+                        prefixes: Sequence[str] = rules.CORE_STIMULI,
+                        cells: DataFrame | None = None) -> DataFrame:
+    """The state of each cell name's last sweep of each prefix: cell_name, prefix, state.
+
+    Every cell with a sweep also has a row with a null prefix. Last is the highest sweep number,
+    then the highest id. Both are packed into one number together with a code of the state, so the
+    largest table is reduced by partial maxima of fixed width; codes are looked up at the end.
+    Two cells sharing a name share their states.
     """
-    stim = stimuli.select(F.col("id").alias("ephys_stimulus_id"), "description")
-    per_specimen = _latest_by_prefix(
-        sweeps.join(small(stim), "ephys_stimulus_id", "inner")
-        .select("specimen_id", F.col("id").alias("sweep_id"), "sweep_number", "workflow_state",
-                "description"),
-        "specimen_id", prefixes, from_structs=False)
+    groups = F.array(F.lit(None).cast("string"), *[
+        F.when(F.col("description").startswith(p), F.lit(p)).otherwise("") for p in prefixes])
+    stim = stimuli.select(F.col("id").alias("ephys_stimulus_id"), F.explode(groups).alias("prefix")) \
+        .where("prefix is null or prefix != ''")
     spec = specimens.select(F.col("id").alias("specimen_id"), F.col("name").alias("cell_name"))
     if cells is not None:
         spec = spec.join(cells.select(F.col(cells.columns[0]).alias("cell_name")).distinct(),
                          "cell_name", "left_semi")
-    named = per_specimen.join(spec, "specimen_id", "inner")
-    return _latest_by_prefix(named, "cell_name", prefixes, from_structs=True)
-
-
-def pivot_sweep_states(wide: DataFrame, prefixes: Sequence[str] = rules.CORE_STIMULI
+    state_code = F.when(F.col("workflow_state").isNotNull(),
+                        F.pmod(F.xxhash64("workflow_state"), F.lit((1 << 32) - 1)) + 1).otherwise(0)
+
+    def whole(value: Column | int, digits: int) -> Column:
+        return (value if isinstance(value, Column) else F.lit(value)).cast(f"decimal({digits},0)")
+
+    # Numbers take 31 bits, ids 63 and codes 32: 38 digits hold them.
+    packed = ((whole(F.col("sweep_number"), 10) * whole(F.lit(str(1 << 63)), 19)
+               + whole(F.col("id"), 19)) * whole(1 << 32, 10) + whole(state_code, 10))
+    last = F.max("last").alias("last")
+    per_specimen = (sweeps.select("specimen_id", "ephys_stimulus_id", packed.alias("last"))
+                    .join(small(stim), "ephys_stimulus_id").groupBy("specimen_id", "prefix").agg(last))
+    per_name = per_specimen.join(spec, "specimen_id").groupBy("cell_name", "prefix").agg(last)
+    states = sweeps.where("workflow_state is not null").groupBy("workflow_state").agg(
+        F.max(state_code).alias("code"))
+    return (per_name.withColumn("code", (F.col("last") % whole(1 << 32, 10)).cast("bigint"))
+            .join(states, "code", "left").select("cell_name", "prefix",
+                                                 F.col("workflow_state").alias("state")))
+
+
+def pivot_sweep_states(states: DataFrame, prefixes: Sequence[str] = rules.CORE_STIMULI
                        ) -> DataFrame:
     """One row per cell name, one state column per prefix (null where no sweep matched)."""
-    return wide.select("cell_name", *[F.col(state_column(p))["workflow_state"]
-                                      .alias(state_column(p)) for p in prefixes])
-
-
-def latest_sweep_state(wide: DataFrame, prefixes: Sequence[str] = rules.CORE_STIMULI
-                       ) -> DataFrame:
-    """Long form: one row per cell name and prefix with at least one sweep."""
-    pairs = F.array(*[F.struct(F.lit(p).alias("prefix"), F.col(state_column(p)).alias("s"))
-                      for p in prefixes])
-    return (wide.select("cell_name", F.explode(pairs).alias("_p"))
-            .where(F.col("_p.s").isNotNull())
-            .select("cell_name", F.col("_p.prefix").alias("prefix"),
-                    F.col("_p.s.workflow_state").alias("state")))
+    known = F.collect_list(F.when(F.col("prefix").isNotNull(), F.struct("prefix", "state")))
+    return (states.groupBy("cell_name").agg(F.map_from_entries(known).alias("known"))
+            .select("cell_name", *[F.try_element_at("known", F.lit(p)).alias(state_column(p))
+                                   for p in prefixes]))
 
 
 def attach_sweep_states(recordings: DataFrame, states: DataFrame) -> DataFrame:
@@ -378,6 +368,6 @@ SELECT c.id AS cell_id, c.name AS cell_name, c.patched_cell_container AS tube_id
        r.recording_date, r.workflow_state AS roi_workflow_state, r.seal_gohm
 FROM specimens c
 LEFT JOIN ephys_roi_results r ON c.ephys_roi_result_id = r.id
-LEFT JOIN projects p ON c.project_id = p.id
+JOIN projects p ON c.project_id = p.id
 WHERE c.patched_cell_container IS NOT NULL
 """

@@ -180,20 +180,6 @@ def read_operator_lookup(operators: DataFrame) -> DataFrame:
 # DuckDB SQL stating the same result over the tables registered under their names;
 # the tests compare the operator with it.
 
-REGISTRY_CELLS_SQL = """
-SELECT DISTINCT c.name AS cell_name, c.patched_cell_container AS tube_id, c.cell_depth,
-       s.histology_well_name, d.external_donor_name, d.full_genotype AS genotype,
-       d.name AS donor_name, o.name AS species, p.code AS project_code,
-       st.acronym AS structure, c.cell_reporter
-FROM specimens c
-JOIN specimens s ON c.parent_id = s.id
-JOIN donors d ON d.id = c.donor_id
-LEFT JOIN organisms o ON d.organism_id = o.id
-LEFT JOIN projects p ON c.project_id = p.id
-LEFT JOIN structures st ON c.structure_id = st.id
-WHERE substr(c.patched_cell_container, 6, 6) BETWEEN '171001' AND '301231'
-"""
-
 DISTINCT_CELLS_SQL = """
 SELECT name AS cell_name, count(*) AS n_cells,
        count(DISTINCT patched_cell_container) AS n_tubes

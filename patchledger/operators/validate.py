@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patchledger.operators import attempts as att
 from patchledger.functions.values import version_at_least
 
 NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
@@ -109,22 +110,26 @@ def validate_forms(forms: DataFrame) -> DataFrame:
     cands += _violations(_field(d, "acsfProductionDate"), Rule("acsfProductionDate"), ~v2)
     cands += _violations(_field(d, "blankFillDate"),
                          Rule("blankFillDate", pattern=ISO_DATE_START), v2 & ~v211)
+    cands += _violations(_field(d, "blankFillDate"),
+                         Rule("blankFillDate", required=False, pattern=ISO_DATE_START), v211)
     cands += _violations(_field(d, "internalFillDate"),
                          Rule("internalFillDate", pattern=ISO_DATE_START), v2)
+    for f in ("blankFillDate", "internalFillDate"):
+        cands += _violations(_field(d, f), Rule(f, required=False), ~v2)
     cands += _violations(_field(d, "flipped"), Rule("flipped", allowed=("Yes", "No")), yes)
     out = explode_violations(df, ["form_path"], cands)
     return out.select("form_path", F.lit(None).cast("int").alias("attempt"), "field", "rule",
                       "value", "message")
 
 
-def attempt_variants(forms: DataFrame) -> DataFrame:
-    """One row per attempt with the attempt as a Variant (and the form's version)."""
+def attempt_variants(forms: DataFrame, *columns: str) -> DataFrame:
+    """One row per attempt with the attempt as a Variant, the form's version and other columns."""
     doc = F.try_parse_json("content")
     arr_type = "array<variant>"
     attempts = F.when(version_at_least(F.col("vparts"), "2"),
                       F.try_variant_get(doc, "$.pipettes", arr_type)) \
         .otherwise(F.try_variant_get(doc, "$.pipettesPatchSeqPilot", arr_type))
-    return forms.select(F.col("path").alias("form_path"), "vparts", "form_version",
+    return forms.select(F.col("path").alias("form_path"), "vparts", "form_version", *columns,
                         F.posexplode(attempts).alias("_pos", "_a")) \
         .withColumn("attempt", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
@@ -165,21 +170,23 @@ def validate_attempts(forms: DataFrame) -> DataFrame:
     return explode_violations(df, ["form_path", "attempt"], _attempt_rules(F.col("_a")))
 
 
-def validate_tubes(forms: DataFrame, tube_ids: DataFrame) -> DataFrame:
+def validate_tubes(forms: DataFrame, operators: DataFrame) -> DataFrame:
     """Extraction rules for successful attempts that passed attempt validation.
 
-    ``tube_ids`` holds (form_path, attempt, tube_id) from tube-id building; old
-    forms are checked on that full id instead of the bare number.
+    ``forms`` are parsed forms. Old forms are checked on the full tube id that is built from the
+    bare number, with the operator lookup.
     """
-    df = attempt_variants(forms)
+    forms = forms.withColumns({"h": F.struct(F.col("doc.rigOperator").alias("rigOperator")),
+                               "_any_success": att.any_success("attempts")})
     a = F.col("_a")
-    invalid = explode_violations(df, ["form_path", "attempt"], _attempt_rules(a)) \
-        .select("form_path", "attempt").distinct()
-    status_text = F.try_variant_get(_field(a, "status"), "$", "string")
-    ok = (df.where(F.coalesce(status_text == "SUCCESS", F.lit(False))
-                   & (F.schema_of_variant(_field(a, "status")) == "STRING"))
-          .join(invalid, ["form_path", "attempt"], "left_anti")
-          .join(tube_ids, ["form_path", "attempt"], "left"))
+    status, tube = _field(a, "status"), _field(a, "extraction.tubeID")
+    success = (F.schema_of_variant(status) == "STRING") & (
+        F.try_variant_get(status, "$", "string") == "SUCCESS")
+    ok = (attempt_variants(forms, "h", "_any_success", "experiment_date")
+          .where(F.coalesce(success, F.lit(False))
+                 & ~F.exists(F.array(*_attempt_rules(a)), lambda s: s["hit"]))
+          .withColumn("tube_raw", F.try_variant_get(tube, "$", "string")))
+    ok = att.build_tube_ids(att.normalize_operator(ok, operators))
     v109 = F.col("form_version") == "1.0.9"
     v202 = version_at_least(F.col("vparts"), "2.0.2")
     yes = F.lit(True)

@@ -201,14 +201,13 @@ def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Attempt batches of the three team folders stacked by column name."""
-    df = Lab(spark, base_dir).ingested()
-    common = ("cohort", "form_path", "attempt", "cell_id", "tube_id")
-    ivscc = df.where(F.col("cohort") == "ivscc").select(*common)
-    hct = df.where(F.col("cohort") == "hct").select(*common)
-    collab = df.where(F.col("cohort") == "collab").select(
-        *common, att.h("prep_type").alias("prep_type"), att.h("expt_type").alias("expt_type"))
-    return att.union_batches(ivscc, hct, collab).select(*common, "prep_type", "expt_type")
+    """Attempts of the three team folders in one column set; only collaborators' forms have types.
+
+    The forms are read and parsed once for all folders."""
+    df = Lab(spark, base_dir).ingested().where(F.col("cohort").isin("ivscc", "hct", "collab"))
+    collab = F.col("cohort") == "collab"
+    return df.select("cohort", "form_path", "attempt", "cell_id", "tube_id",
+                     *[F.when(collab, att.h(c)).alias(c) for c in ("prep_type", "expt_type")])
 
 
 def previous_business_day(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -469,26 +468,26 @@ def sweep_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
                             lab.table("specimens"))
 
 
-def _wide_states(lab: Lab, cells: DataFrame | None = None) -> DataFrame:
-    return qc.latest_states_wide(lab.table("ephys_sweeps"), lab.table("ephys_stimuli"),
-                                 lab.table("specimens"), cells=cells)
+def _sweep_states(lab: Lab, cells: DataFrame | None = None) -> DataFrame:
+    return qc.latest_sweep_states(lab.table("ephys_sweeps"), lab.table("ephys_stimuli"),
+                                  lab.table("specimens"), cells=cells)
 
 
 def latest_sweep_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """State of the last sweep of each core stimulus per cell."""
-    return qc.latest_sweep_state(_wide_states(Lab(spark, base_dir)))
+    return _sweep_states(Lab(spark, base_dir)).where("prefix is not null")
 
 
 def pivot_sweep_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per cell with a state column per core stimulus."""
-    return qc.pivot_sweep_states(_wide_states(Lab(spark, base_dir)))
+    return qc.pivot_sweep_states(_sweep_states(Lab(spark, base_dir)))
 
 
 def attach_sweep_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recordings with the latest state of each core stimulus."""
     lab = Lab(spark, base_dir)
     recordings = _recordings(lab)
-    states = qc.pivot_sweep_states(_wide_states(lab, recordings.select("cell_name")))
+    states = qc.pivot_sweep_states(_sweep_states(lab, recordings.select("cell_name")))
     out = qc.attach_sweep_states(recordings.select("cell_id", "cell_name"), states)
     first = ("cell_id", "cell_name", "x1ps_subthresh", "x7ramp", "c2md_lp_neg70")
     return out.select(*first, *[c for c in out.columns if c not in first])

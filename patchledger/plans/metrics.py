@@ -32,7 +32,7 @@ def metrics_frame(lab: Lab, since: dt.date, with_features: bool = True,
     if with_sequencing:
         results = qc.union_sequencing(lab.table("sequencing_results"))
         out = qc.attach_sequencing(out, qc.one_result_per_cell(results))
-    states = qc.pivot_sweep_states(qc.latest_states_wide(
+    states = qc.pivot_sweep_states(qc.latest_sweep_states(
         lab.table("ephys_sweeps"), lab.table("ephys_stimuli"), lab.table("specimens"),
         cells=recordings.select("cell_name")))
     out = qc.attach_sweep_states(out, states)

@@ -36,56 +36,81 @@ def publish_daily(spark: SparkSession, base_dir: str, days=None, out_dir: str |
     """Write issues, gate and the reports of ready cohort-days; return the output folder.
 
     The matched rows are computed once and kept (memory, then disk) for the
-    three writes. Gate, issues and reports have one folder per cohort and day,
-    and a run replaces only those of the days it covers. Readers go through
-    :func:`read_daily_reports`, which only returns days the gate marks ready, so
-    a report left from an earlier run of a now-blocked day is never served;
-    likewise, only issues of days the gate marks blocked are current. ``codes`` maps
+    three writes. ``days`` limits the run (default every day); ``codes`` maps
     project keys to accounting codes.
     """
     out_dir = out_dir or run_dir(spark, "daily_report")
     recon = Reconciliation(spark, base_dir, days)
     kept = [recon.by_cell.persist(), recon.by_tube.persist()]
     issues = materialize(recon.numbered_issues())
-    _replace_days(issues, f"{out_dir}/issues")
     gate = materialize(rec.quality_gate(recon.forms, recon.registry, issues))
-    _replace_days(gate, f"{out_dir}/gate")
-    report = with_position(recon.report(gate, codes), REPORT_KEYS, ["tube_id", "cell_specimen_id"])
-    _keep_columns(report, f"{out_dir}/reports")
-    write_partitioned(report, f"{out_dir}/reports", REPORT_KEYS, ["position"])
+    publish_days(out_dir, gate, issues, recon.report(gate, codes), days)
     for df in kept:
         df.unpersist()
     return out_dir
 
 
-def _keep_columns(df: DataFrame, path: str) -> None:
-    """Note the columns of a table beside it; one without any day has no file to tell them."""
-    df.limit(0).write.mode("overwrite").parquet(f"{path}_columns")
+def publish_days(out_dir: str, gate: DataFrame, issues: DataFrame, report: DataFrame,
+                 days=None) -> None:
+    """Publish one run over ``days``: its gate, issues, and a report for each ready cohort-day.
 
+    Gate and issues are one small table per run; readers take the newest run of each day. Reports
+    have a folder per cohort and day. A run replaces those of its ready days, and empties those of
+    days that it covers and doesn't find ready. Other days stay as they are.
+    """
+    report = with_position(report, REPORT_KEYS, ["tube_id", "cell_specimen_id"])
+    _keep_columns(report, f"{out_dir}/reports")
+    write_partitioned(report, f"{out_dir}/reports", REPORT_KEYS, ["position"])
+    published = reg.restrict_days(read_daily_reports(gate.sparkSession, out_dir), "report_date", days)
+    stale = published.select(*REPORT_KEYS).distinct().join(
+        gate.where(F.col("state") == "ready"), REPORT_KEYS, "left_anti").collect()
+    empty = report.drop(*REPORT_KEYS).limit(0)
+    for cohort, day in stale:  # usually none, and never more than the days of the run
+        empty.write.mode("overwrite").parquet(
+            f"{out_dir}/reports/cohort={cohort}/report_date={day}")
+    _run_table(issues, f"{out_dir}/issues")
+    before = _newest_gate(_run_table(gate, f"{out_dir}/gate"))
+    gone = reg.restrict_days(before, "report_date", days).join(gate, REPORT_KEYS, "left_anti")
+    none = F.lit(0).cast("bigint")
+    gone = gone.select(*REPORT_KEYS, none, none, none, F.lit("no_data"))
+    run = before.agg(F.max("run")).first()[0] or 0
+    for df, name in ((issues, "issues"), (gate.union(gone), "gate")):
+        (df.withColumn("run", F.lit(run + 1).cast("bigint"))
+         .write.mode("append").parquet(f"{out_dir}/{name}"))
 
-def _read_days(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(spark.read.parquet(f"{path}_columns").schema).parquet(path)
 
+def _run_table(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` that holds the rows of all runs; created with the columns of ``df``."""
+    columns = df.limit(0).withColumn("run", F.lit(0).cast("bigint"))
+    columns.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(columns.schema).parquet(path)
 
-def _replace_days(df: DataFrame, path: str) -> None:
-    _keep_columns(df, path)
-    (df.repartition(*REPORT_KEYS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*REPORT_KEYS).parquet(path))
 
+def _newest_gate(gate: DataFrame) -> DataFrame:
+    newest = gate.groupBy(*REPORT_KEYS).agg(F.max("run").alias("run"))
+    return gate.join(newest, [*REPORT_KEYS, "run"]).select(*gate.columns)
 
-def read_daily_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Published report rows of the days the gate currently marks ready."""
-    gate = _read_days(spark, f"{out_dir}/gate")
-    reports = _read_days(spark, f"{out_dir}/reports")
-    ready = gate.where(F.col("state") == "ready").select(*REPORT_KEYS)
-    return reports.join(ready, REPORT_KEYS, "left_semi")
 
+def read_gate(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current state of every cohort-day, with the run that found it."""
+    return _newest_gate(spark.read.parquet(f"{out_dir}/gate"))
 
-def read_table_dir(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.option("basePath", path).parquet(path)
-    if "report_date" in df.columns:
-        df = df.withColumn("report_date", F.col("report_date").cast("date"))
-    return df
+
+def read_issues(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The issues that the newest run of each cohort-day found."""
+    current = read_gate(spark, out_dir).select(*REPORT_KEYS, "run")
+    return spark.read.parquet(f"{out_dir}/issues").join(current, [*REPORT_KEYS, "run"], "left_semi")
+
+
+def _keep_columns(df: DataFrame, path: str) -> None:
+    """Note the columns of a table beside it; one without any day has no file to tell them."""
+    df.limit(0).write.mode("overwrite").parquet(f"{path}_columns")
+
+
+def read_daily_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all published reports."""
+    path = f"{out_dir}/reports"
+    return spark.read.schema(spark.read.parquet(f"{path}_columns").schema).parquet(path)
 
 
 DAILY_COLUMNS = ("cohort", "report_date", "tube_id", "blank_fill_date", "patch_date",
@@ -344,9 +369,9 @@ def shipment_report(spark: SparkSession, base_dir: str, ranges=None,
 
 
 def write_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the ingested attempts as one headed CSV and return the rows read back."""
+    """Export the ingested attempts as headed CSV, in order, and return the rows read back."""
     rows = Lab(spark, base_dir).ingested().select("form_path", "attempt", "cell_id", "status",
                                                   "tube_id")
     path = run_dir(spark, "write_csv_table")
-    write_csv_table(rows, path)
+    write_csv_table(rows, path, ["form_path", "attempt"])
     return read_csv_table(spark, path, rows.schema)

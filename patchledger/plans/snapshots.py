@@ -21,14 +21,13 @@ REGISTRY_TABLES = ("specimens", "donors", "organisms", "projects", "structures",
 
 
 def snapshot_tables(spark: SparkSession, base_dir: str, out_dir: str,
-                    tables=REGISTRY_TABLES, partitions: int = 16,
-                    as_of: dt.date | None = None) -> dict[str, str]:
-    """Copy each registry table, read in parallel id ranges, into a dated snapshot folder."""
+                    tables=REGISTRY_TABLES, as_of: dt.date | None = None) -> dict[str, str]:
+    """Copy each registry table, in ranges of its id, into a dated snapshot folder."""
     day = (as_of or dt.date.today()).isoformat()
     written = {}
     for name in tables:
         source = read_table(spark, base_dir, name)
-        copy = read_registry(spark, source, partitions=partitions)
+        copy = read_registry(spark, source)
         path = f"{out_dir}/{day}/{name}"
         copy.write.mode("overwrite").parquet(path)
         written[name] = path
@@ -43,9 +42,11 @@ def snapshot_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compact_form_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compact the form files into a table partitioned by month of file time; read it back."""
+    """Compact the form files into a table partitioned by month of file time; read it back.
+
+    A month's files are written by as many tasks as their size takes."""
     out_dir = run_dir(spark, "compact_form_files")
     compacted = forms.compact_form_files(read_table(spark, base_dir, "form_files"))
     (compacted.withColumn("month", F.date_format("modified_at", "yyyy-MM"))
-     .repartition("month").write.mode("overwrite").partitionBy("month").parquet(out_dir))
+     .hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(out_dir))
     return spark.read.parquet(out_dir).drop("month")

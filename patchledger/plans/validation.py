@@ -27,5 +27,4 @@ def validate_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_tubes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extraction-rule violations of successful attempts that passed attempt validation."""
     lab = Lab(spark, base_dir)
-    tubes = lab.ingested().select("form_path", "attempt", "tube_id")
-    return validate.validate_tubes(_forms(lab), tubes).select(*COLUMNS)
+    return validate.validate_tubes(lab.good_forms(), lab.table("rig_operators")).select(*COLUMNS)

@@ -128,7 +128,6 @@ ROI_ALIASES = {
     "SUBpre1": "SUB_pre_L1",
     "SUBpre2": "SUB_pre_L2",
     "SUBpre3": "SUB_pre_L3",
-    "None, None": "NA",
 }
 
 # Ordered substring rewrites (substring, replacement). Each rule is tested on

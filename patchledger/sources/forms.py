@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from patchledger.functions.times import date_part
 from patchledger.functions.values import first_match, version_at_least, version_parts
+from patchledger.sources.sinks import stored
+from patchledger.sources.tables import small
 
 FORM_SUFFIX = "PS.json"
 FORMS_ROOT = "/lab/forms/"
@@ -88,12 +90,17 @@ def latest_per_path(files: DataFrame) -> DataFrame:
     """One row per path, the one with the latest ``modified_at``.
 
     Repeated deliveries are identical, so any row of the latest time will do;
-    the content breaks ties to keep the choice deterministic. The per-path
-    top-1 is planned as a window group limit, applied before the shuffle too.
+    the content breaks ties to keep the choice deterministic. Few paths are
+    delivered more than once. Only those are found out first, by a hash, and
+    compared; all other files stay in their tasks.
     """
+    files = files.withColumn("_name", F.xxhash64("path"))
+    repeated = small(stored(files.groupBy("_name").count().where("count > 1").select("_name"),
+                            "repeated_paths"))
     w = Window.partitionBy("path").orderBy(F.col("modified_at").desc(), F.col("content").desc())
-    return (files.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    latest = (files.join(repeated, "_name", "left_semi")
+              .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank"))
+    return files.join(repeated, "_name", "left_anti").unionByName(latest).drop("_name")
 
 
 def scan_forms(files: DataFrame, suffix: str = FORM_SUFFIX,

@@ -1,9 +1,10 @@
 """Reading registry tables in parallel ranges of their id.
 
 A relational source is read through Spark's JDBC reader with one predicate
-per id range; a snapshot DataFrame is split the same way. The ranges are
-half-open and cover the whole number line, and one extra predicate takes
-rows with a null id, so no row is lost or read twice.
+per id range. The ranges are half-open and cover the whole number line, and
+one extra predicate takes rows with a null id, so no row is lost or read
+twice. A snapshot DataFrame is read once and split at sampled ids, into ranges
+of about equal size however the ids are spread.
 """
 
 from __future__ import annotations
@@ -27,12 +28,6 @@ def id_range_predicates(low: int, high: int, partitions: int, col: str = "id") -
     return preds
 
 
-def id_bounds(df: DataFrame, col: str = "id") -> tuple[int | None, int | None]:
-    """Smallest and largest id (one aggregate row)."""
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return row["lo"], row["hi"]
-
-
 def read_registry(spark: SparkSession, source, table: str | None = None,
                   partitions: int = 16, properties: dict | None = None,
                   col: str = "id") -> DataFrame:
@@ -49,12 +44,4 @@ def read_registry(spark: SparkSession, source, table: str | None = None,
             return spark.read.jdbc(source, table, properties=props)
         preds = id_range_predicates(int(b["lo"]), int(b["hi"]), partitions, col)
         return spark.read.jdbc(source, table, predicates=preds, properties=props)
-    lo, hi = id_bounds(source, col)
-    if lo is None:
-        return source
-    preds = id_range_predicates(int(lo), int(hi), partitions, col)
-    parts = [source.where(F.expr(p)) for p in preds]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return source.repartitionByRange(col)

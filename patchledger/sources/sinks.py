@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,31 +49,52 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
-def write_csv_table(df: DataFrame, path: str, order=()) -> None:
-    """One headed CSV (no index column) that round-trips text with commas, quotes and
-    line breaks, and keeps null apart from empty text. Replaces the previous export.
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new work folder and read it back, so that later joins know its size."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    Rows are gathered into a single file, sorted by ``order``, which is the export's purpose;
-    only this last step runs in one task.
-    """
-    one = df.repartition(1)
-    one = one.sortWithinPartitions(*order) if order else one
-    (one.write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
 
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"'}
 
-def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV written by :func:`write_csv_table` back with its schema.
 
-    An unquoted empty field is null and a quoted one (``""``) is empty text;
-    the null marker is set to a character no export contains so the reader
-    keeps the two apart.
+def write_csv_table(df: DataFrame, path: str, order=(), one_file: bool = False) -> None:
+    """A headed CSV (no index column) that round-trips text with commas, quotes and
+    line breaks, and keeps null apart from empty text. Replaces the previous export.
+
+    The export is a folder of part files that follow each other in the sequence of ``order``,
+    each with the heading. With ``one_file`` a single task writes it, for exports that a person
+    opens and one machine can hold.
+    """
+    rows = df.orderBy(*order) if order else df
+    if one_file:
+        rows = df.repartition(1)
+        rows = rows.sortWithinPartitions(*order) if order else rows
+    (rows.write.mode("overwrite").options(**CSV_FORMAT)
+     .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+
+
+def read_csv_table(spark: SparkSession, path: str,
+                   columns: T.StructType | Sequence[str] | None = None) -> DataFrame:
+    """Columns of a headed CSV, found by their heading: those of a schema with its types, or names
+    for text; by default all.
+
+    A wanted column that the file lacks is an error. An unquoted empty field is null and a quoted
+    one (``""``) is empty text; the null marker is set to a character no export contains so the
+    reader keeps the two apart.
     """
-    return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').option("nullValue", "\u0000")
-            .csv(path))
+    reader = spark.read.options(multiLine=True, nullValue="\u0000", **CSV_FORMAT)
+    heading = reader.csv(path).columns
+    if not isinstance(columns, T.StructType):
+        names = heading if columns is None else columns
+        columns = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    if missing := [name for name in columns.names if name not in heading]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    types = {field.name: field.dataType for field in columns}
+    return reader.schema(T.StructType([
+        T.StructField(name, types.get(name, T.StringType())) for name in heading])).csv(path).select(
+        *columns.names)
 
 
 def write_partitioned(df: DataFrame, path: str, keys: list[str], order: list[str],

@@ -1,11 +1,10 @@
 """Incremental ingest: new form files stream into the attempts table once each.
 
-The stream reads the delivered-files table as new files arrive, keeps each
-path once (streaming de-duplication on the path, held in the state store),
-and appends every form under its experiment-date partition however late it
-arrives. The file sinks commit through their metadata logs, so a restart from
-the checkpoint neither loses nor repeats rows. Rejected forms go to a second
-sink with the same guarantees.
+Each micro-batch of delivered files is compared with the paths stored so far, so a path delivered
+again is left out and nothing has to be remembered between batches. What a batch adds is written
+under its own number, below the experiment dates; a batch that runs again after a failure replaces
+just that, so a restart from the checkpoint neither loses nor repeats rows, however late a form
+arrives. Rejected forms go to a second table in the same way.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import types as T
 from patchledger.operators import attempts as att
 from patchledger.plans.ingest import ATTEMPT_COLUMNS, read_attempts
 from patchledger.sources import forms
-from patchledger.sources.sinks import run_dir
-from patchledger.sources.tables import read_table
+from patchledger.sources.sinks import materialize, run_dir
+from patchledger.sources.tables import read_table, small
 
 FORM_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -38,10 +37,9 @@ def new_form_files(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
-def stream_frames(files: DataFrame, operators: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attempts and rejects of a stream of form files, each path once."""
-    once = forms.form_files_matching(files).dropDuplicates(["path"])
-    parsed = forms.parse_forms(once, dedupe=False)
+def ingested_frames(files: DataFrame, operators: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Attempts and rejects of some form files."""
+    parsed = forms.parse_forms(files)
     df = att.flatten_attempts(forms.good_forms(parsed))
     df = att.harmonize_versions(df)
     df = att.normalize_operator(df, operators)
@@ -54,27 +52,35 @@ def stream_frames(files: DataFrame, operators: DataFrame) -> tuple[DataFrame, Da
     return attempts, forms.form_rejects(parsed)
 
 
+def add_form_files(files: DataFrame, batch: int, operators: DataFrame, out_dir: str) -> None:
+    """Add the forms of one batch of files to the tables in ``out_dir``, but for paths there already.
+
+    Batches count from 0. Doing one again gives the same tables."""
+    files = forms.form_files_matching(files)
+    tables = ((f"{out_dir}/attempts", "form_path", ["experiment_date", "batch"]),
+              (f"{out_dir}/rejects", "path", ["batch"]))
+    paths = files.select("path").distinct()
+    for table, name, _ in tables if batch else ():
+        known = (files.sparkSession.read.schema(f"{name} string, batch bigint").parquet(table)
+                 .where(F.col("batch") != batch).select(F.col(name).alias("path")))
+        files = files.join(known.join(small(paths), "path", "left_semi").distinct(), "path", "left_anti")
+    for (table, _, keys), df in zip(tables, ingested_frames(materialize(files), operators)):
+        (df.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table))
+
+
 def ingest_new_forms(spark: SparkSession, source: str, operators: DataFrame, out_dir: str,
                      glob: str | None = None, max_files_per_trigger: int | None = None
                      ) -> tuple[str, str]:
     """Process every form file not yet seen, then stop; return the two table folders.
 
-    Running it again (or after a failure) resumes from the checkpoints.
+    Running it again (or after a failure) resumes from the checkpoint.
     """
     files = new_form_files(spark, source, glob, max_files_per_trigger)
-    attempts, rejects = stream_frames(files, operators)
-    attempts_path, rejects_path = f"{out_dir}/attempts", f"{out_dir}/rejects"
-    queries = [
-        attempts.writeStream.format("parquet").partitionBy("experiment_date")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/attempts")
-        .trigger(availableNow=True).start(attempts_path),
-        rejects.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/rejects")
-        .trigger(availableNow=True).start(rejects_path),
-    ]
-    for query in queries:
-        query.awaitTermination()
-    return attempts_path, rejects_path
+    (files.writeStream.foreachBatch(lambda df, batch: add_form_files(df, batch, operators, out_dir))
+     .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True)
+     .start().awaitTermination())
+    return f"{out_dir}/attempts", f"{out_dir}/rejects"
 
 
 def ingest_new_forms_job(spark: SparkSession, base_dir: str) -> DataFrame:
