@@ -37,13 +37,6 @@ def scan_sidecars(files: DataFrame) -> DataFrame:
         .select("path", "directory", "kind", "queue_id", "dir_id", "matches", "content")
 
 
-def latest_file_per_directory(sidecars: DataFrame, kind: str) -> DataFrame:
-    """One file of ``kind`` per directory whose id matches the directory's: the greatest path."""
-    files = sidecars.where((F.col("kind") == kind) & F.col("matches"))
-    return (files.groupBy("directory")
-            .agg(F.max_by("content", "path").alias("content")))
-
-
 QC_SCHEMA = T.StructType([T.StructField("cell_state", T.StructType([
     T.StructField("failed_qc", T.BooleanType()),
     T.StructField("fail_tags", T.ArrayType(T.StringType())),
@@ -74,11 +67,6 @@ FEATURE_SCHEMA = T.StructType([
 ])
 
 
-def _parsed(schema: T.StructType) -> tuple[Column, Column]:
-    ok = F.json_object_keys("content").isNotNull()
-    return ok, F.when(ok, F.from_json("content", schema, {"mode": "PERMISSIVE"}))
-
-
 def _state(failed: Column) -> Column:
     return F.when(failed == F.lit(True), F.lit("Failed")).when(failed == F.lit(False),
                                                                 F.lit("Passed"))
@@ -88,69 +76,74 @@ def _holds(tags: Column, tag: str) -> Column:
     return F.when(tags.isNotNull(), F.coalesce(F.array_contains(tags, tag), F.lit(False)))
 
 
-def extract_qc_flags(sidecars: DataFrame) -> DataFrame:
-    """QC pass/fail state, its fail tags and one flag per known tag."""
-    _, doc = _parsed(QC_SCHEMA)
-    base = latest_file_per_directory(sidecars, "EPHYS_QC").withColumn("_d", doc)
-    tags = F.col("_d.cell_state.fail_tags")
-    return base.select(
-        "directory", _state(F.col("_d.cell_state.failed_qc")).alias("qc_status"),
-        tags.alias("fail_tags"),
-        *[_holds(tags, tag).alias(name) for name, tag in rules.QC_TAG_FLAGS])
+def _qc_columns(doc: Column) -> list[Column]:
+    tags = doc["cell_state"]["fail_tags"]
+    return [_state(doc["cell_state"]["failed_qc"]).alias("qc_status"), tags.alias("fail_tags"),
+            *[_holds(tags, tag).alias(name) for name, tag in rules.QC_TAG_FLAGS]]
 
 
-def extract_sweep_tags(sidecars: DataFrame) -> DataFrame:
-    """Cell tags without the ignorable one, and the sweeps carrying each known sweep tag."""
-    ok, doc = _parsed(STIMULUS_SCHEMA)
-    base = (latest_file_per_directory(sidecars, "EPHYS_NWB_STIMULUS_SUMMARY")
-            .withColumn("_ok", ok).withColumn("_d", doc))
-    cell_tags = F.col("_d.cell_tags")
-    features = F.coalesce(F.col("_d.sweep_features"),
+def _tag_columns(doc: Column) -> list[Column]:
+    cell_tags = doc["cell_tags"]
+    features = F.coalesce(doc["sweep_features"],
                           F.array().cast(STIMULUS_SCHEMA["sweep_features"].dataType))
 
     def sweeps_with(tag: str) -> Column:
         hits = F.filter(features, lambda s: F.coalesce(F.array_contains(s["tags"], tag),
                                                        F.lit(False)))
-        return F.when(F.col("_ok"), F.transform(hits, lambda s: s["sweep_number"]))
+        return F.when(doc.isNotNull(), F.transform(hits, lambda s: s["sweep_number"]))
+
+    return [F.when(F.size(cell_tags) > 0, F.array_remove(cell_tags, rules.IGNORED_CELL_TAG))
+            .alias("cell_tags"), *[sweeps_with(tag).alias(name) for name, tag in rules.SWEEP_TAGS]]
+
+
+def _feature_state_columns(doc: Column) -> list[Column]:
+    states, features = doc["feature_states"], doc["cell_features"]
+    out = [_state(doc["cell_state"]["failed_fx"]).alias("cell_fx"),
+           doc["cell_state"]["fail_fx_message"].alias("cell_fx_message")]
+    for name, state in (("ls", "long_squares_state"), ("ss", "short_squares_state"),
+                        ("ramp", "ramps_state")):
+        out += [_state(states[state]["failed_fx"]).alias(f"{name}_fx"),
+                states[state]["fail_fx_message"].alias(f"{name}_fx_message")]
+    for name, member in (("ls", "long_squares"), ("ss", "short_squares"), ("ramp", "ramps")):
+        present = F.when(features[member].isNull(), F.lit("Failed")).otherwise(F.lit("Passed"))
+        out.append(F.when(states.isNotNull() & features.isNotNull(), present).alias(f"{name}_features"))
+    return out
+
+
+# Each kind of result file: its schema and what is read from it.
+RESULT_FILES = {"EPHYS_QC": (QC_SCHEMA, _qc_columns),
+                "EPHYS_NWB_STIMULUS_SUMMARY": (STIMULUS_SCHEMA, _tag_columns),
+                "EPHYS_FEATURE_EXTRACTION": (FEATURE_SCHEMA, _feature_state_columns)}
+
 
-    return base.select(
-        "directory",
-        F.when(F.size(cell_tags) > 0, F.array_remove(cell_tags, rules.IGNORED_CELL_TAG))
-        .alias("cell_tags"),
-        *[sweeps_with(tag).alias(name) for name, tag in rules.SWEEP_TAGS])
+def extract_results(sidecars: DataFrame, *kinds: str) -> DataFrame:
+    """What the result files of some kinds (default all) say, one row per recording directory.
+
+    Of each kind the file with the greatest path counts, among those whose queue id is the
+    directory's. One grouping serves all kinds; a missing or unreadable file gives nulls.
+    """
+    kinds = kinds or tuple(RESULT_FILES)
+    files = sidecars.where(F.col("kind").isin(*kinds) & F.col("matches")).groupBy("directory").agg(
+        *[F.max_by("content", F.when(F.col("kind") == k, F.col("path"))).alias(k) for k in kinds])
+    docs = files.select("directory", *[
+        F.when(F.json_object_keys(k).isNotNull(),
+               F.from_json(k, RESULT_FILES[k][0], {"mode": "PERMISSIVE"})).alias(k) for k in kinds])
+    return docs.select("directory", *[c for k in kinds for c in RESULT_FILES[k][1](F.col(k))])
+
+
+def extract_qc_flags(sidecars: DataFrame) -> DataFrame:
+    """QC pass/fail state, its fail tags and one flag per known tag."""
+    return extract_results(sidecars, "EPHYS_QC")
+
+
+def extract_sweep_tags(sidecars: DataFrame) -> DataFrame:
+    """Cell tags without the ignorable one, and the sweeps carrying each known sweep tag."""
+    return extract_results(sidecars, "EPHYS_NWB_STIMULUS_SUMMARY")
 
 
 def extract_feature_states(sidecars: DataFrame) -> DataFrame:
     """Feature-extraction pass/fail states and messages per stimulus family."""
-    ok, doc = _parsed(FEATURE_SCHEMA)
-    base = (latest_file_per_directory(sidecars, "EPHYS_FEATURE_EXTRACTION")
-            .withColumn("_d", doc))
-    states = F.col("_d.feature_states")
-    features = F.col("_d.cell_features")
-    has_states = states.isNotNull()
-    has_features = has_states & features.isNotNull()
-
-    def family(state: str) -> list[Column]:
-        s = states[state]
-        return [F.when(has_states, _state(s["failed_fx"])),
-                F.when(has_states, s["fail_fx_message"])]
-
-    def present(member: str) -> Column:
-        return F.when(has_features, F.when(features[member].isNull(), F.lit("Failed"))
-                      .otherwise(F.lit("Passed")))
-
-    ls, ss, ramp = (family("long_squares_state"), family("short_squares_state"),
-                    family("ramps_state"))
-    return base.select(
-        "directory",
-        _state(F.col("_d.cell_state.failed_fx")).alias("cell_fx"),
-        F.col("_d.cell_state.fail_fx_message").alias("cell_fx_message"),
-        ls[0].alias("ls_fx"), ls[1].alias("ls_fx_message"),
-        ss[0].alias("ss_fx"), ss[1].alias("ss_fx_message"),
-        ramp[0].alias("ramp_fx"), ramp[1].alias("ramp_fx_message"),
-        present("long_squares").alias("ls_features"),
-        present("short_squares").alias("ss_features"),
-        present("ramps").alias("ramp_features"))
+    return extract_results(sidecars, "EPHYS_FEATURE_EXTRACTION")
 
 
 def recording_features(specimens: DataFrame, roi_results: DataFrame, projects: DataFrame,
@@ -201,13 +194,13 @@ RECORDING_COLUMNS = ("cell_id", "cell_name", "tube_id", "rig_operator", "specime
                      "recording_date", "roi_workflow_state", "seal_gohm")
 
 
-def attach_sidecars(recordings: DataFrame, qc: DataFrame, tags: DataFrame,
-                    features: DataFrame) -> DataFrame:
-    """Left-join the three per-directory extractions on the recording's storage directory."""
-    out = recordings
-    for part in (qc, tags, features):
-        out = out.join(part.withColumnRenamed("directory", "storage_dir"), "storage_dir", "left")
-    return out
+def attach_sidecars(recordings: DataFrame, results: DataFrame) -> DataFrame:
+    """Left-join what result files say on the recording's storage directory.
+
+    Recordings without a directory get keys of their own, so that they don't meet in one task."""
+    key = F.coalesce("storage_dir", F.concat(F.lit("\u0000"), F.col("cell_id").cast("string")))
+    return (recordings.withColumn("directory", key).join(results, "directory", "left")
+            .drop("directory"))
 
 
 def union_sequencing(results: DataFrame, mappings: Sequence[str] = ("mouse", "human")

@@ -432,16 +432,14 @@ def recording_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return _recordings(Lab(spark, base_dir)).select(*qc.RECORDING_COLUMNS)
 
 
-def _sidecar_parts(lab: Lab):
-    scanned = qc.scan_sidecars(lab.table("sidecar_files"))
-    return (qc.extract_qc_flags(scanned), qc.extract_sweep_tags(scanned),
-            qc.extract_feature_states(scanned))
+def _with_results(lab: Lab) -> DataFrame:
+    results = qc.extract_results(qc.scan_sidecars(lab.table("sidecar_files")))
+    return qc.attach_sidecars(_recordings(lab).select(*qc.RECORDING_COLUMNS), results)
 
 
 def attach_sidecars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recordings with their QC, sweep-tag and feature-extraction columns."""
-    lab = Lab(spark, base_dir)
-    out = qc.attach_sidecars(_recordings(lab).select(*qc.RECORDING_COLUMNS), *_sidecar_parts(lab))
+    out = _with_results(Lab(spark, base_dir))
     return out.select("cell_id", "storage_dir", "qc_status", "cell_tags", "cell_fx",
                       *[c for c in out.columns if c not in
                         ("cell_id", "storage_dir", "qc_status", "cell_tags", "cell_fx")])
@@ -495,7 +493,5 @@ def attach_sweep_states(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def format_for_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recording dates, fail tags and storage paths as exported text."""
-    lab = Lab(spark, base_dir)
-    out = qc.attach_sidecars(_recordings(lab).select(*qc.RECORDING_COLUMNS), *_sidecar_parts(lab))
-    return qc.format_for_export(out).select("cell_id", "recording_date_text", "fail_tags_text",
+    return qc.format_for_export(_with_results(Lab(spark, base_dir))).select("cell_id", "recording_date_text", "fail_tags_text",
                                             "storage_dir_text")

@@ -21,12 +21,8 @@ def metrics_frame(lab: Lab, since: dt.date, with_features: bool = True,
                                        lab.table("projects"))
     recordings = recordings.where(F.col("created_at") >= F.lit(since))
     scanned = qc.scan_sidecars(lab.table("sidecar_files"))
-    parts = [qc.extract_qc_flags(scanned), qc.extract_sweep_tags(scanned)]
-    if with_features:
-        parts.append(qc.extract_feature_states(scanned))
-    out = recordings
-    for part in parts:
-        out = out.join(part.withColumnRenamed("directory", "storage_dir"), "storage_dir", "left")
+    kinds = () if with_features else ("EPHYS_QC", "EPHYS_NWB_STIMULUS_SUMMARY")
+    out = qc.attach_sidecars(recordings, qc.extract_results(scanned, *kinds))
     if with_features:
         out = qc.attach_features(out, lab.table("ephys_features"))
     if with_sequencing:

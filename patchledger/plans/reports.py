@@ -8,6 +8,7 @@ period (partitioned output), then returns what it published, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -301,13 +302,33 @@ def _text_fields(kind: T.StructType, path: str, name: str) -> list[Column]:
     return out
 
 
+# What the master table leaves out: steps on the way to a cleaned value, and entries whose cleaned
+# value it has. Entries of the patching robot ("auto" in their name) are left out too.
+MASTER_OMITS = frozenset("""
+modified_at tube_raw depth_text retraction_end_text bath_time_start_text break_in_end_text
+bath_resistance_text rig_operator_raw p_user date_iso year month day
+header_formVersion header_limsSpecName header_date header_rigOperator header_blankFillDate
+header_slice_level_project attempt_pipetteSpecName attempt_status attempt_depth attempt_manualRoi
+attempt_approach_creCell attempt_approach_pilotName attempt_approach_anatomicalLocation
+attempt_approach_manualRoi attempt_approach_depth attempt_apporach_previous_profile
+attempt_recording_timeStart attempt_recording_timeWholeCellStart attempt_recording_pipetteR
+attempt_extraction_tubeID attempt_extraction_postPatch attempt_extraction_endPipetteR
+attempt_extraction_pressureApplied attempt_extraction_retractionPressureApplied
+attempt_extraction_timeExtractionStart attempt_extraction_timeExtractionEnd
+attempt_extraction_timeRetractionEnd attempt_extraction_timeEnd attempt_extraction_blankFillDate
+attempt_extraction_project_level_nucleus attempt_experiment_in_bath_in_bath_time_start
+attempt_experiment_in_bath_in_bath_resistance attempt_experiment_break_in_break_in_time_end
+registry_external_donor_name registry_donor_name
+""".split())
+
+
 def master_rows(ingested: DataFrame, registry: DataFrame,
                 start: dt.date | None = dt.date(2017, 10, 1)) -> DataFrame:
     """Every attempt outcome since ``start``, cleaned and joined by tube to the registry.
 
     Columns come in four groups: ingested and cleaned values, the form's header fields
     (``header_...``), the attempt's fields as entered (``attempt_...``) and the registry's
-    (``registry_...``); the congruency label is last. Outcomes are recombined before cleaning,
+    (``registry_...``), 106 in all; the congruency label is last. Outcomes are recombined before cleaning,
     so that a success without a tube has the tube id ``NA`` and the tube status ``No Tube``.
     """
     labelled = att.split_by_outcome(att.filter_period(ingested, start, None))
@@ -318,8 +339,9 @@ def master_rows(ingested: DataFrame, registry: DataFrame,
                           *_text_fields(cleaned.schema["a"].dataType, "a", "attempt"))
     cells = registry.select("tube_id", "cell_name", *[
         F.col(c).alias(f"registry_{c}") for c in registry.columns if c not in ("tube_id", "cell_name")])
-    return out.label_congruency(out.enrich_with_registry(
+    rows = out.label_congruency(out.enrich_with_registry(
         wide.withColumnRenamed("cell_id", "form_cell"), cells))
+    return rows.select(*[c for c in rows.columns if c not in MASTER_OMITS and "_auto" not in c])
 
 
 def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -330,42 +352,65 @@ def master_table(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("form_cell").asc_nulls_last())
 
 
-def shipment_report(spark: SparkSession, base_dir: str, ranges=None,
-                    codes: dict[str, str] | None = None) -> DataFrame:
-    """Publish the collaborator tubes of every shipment folder, left-joined by cell (14 columns).
+SHIPMENT_COLUMNS = ("tube_id", "blank_fill_date", "patch_date", "library_prep_date", "species",
+                    "specimen_id", "cell_line", "roi_major", "roi_minor", "comments", "project_code",
+                    "cell_specimen_id", "prep_type", "expt_type")
+
+
+def shipment_rows(ingested: DataFrame, cells: DataFrame,
+                  codes: dict[str, str] | None = None) -> DataFrame:
+    """Collaborator tubes by shipment folder, each with the registry cells of its cell id.
 
-    One report per folder, ordered by date and tube. ``ranges`` limits the registry's tube
-    numbers, ``codes`` maps project keys to accounting codes. Without any registry cell nothing
-    is reported.
+    ``cells`` has cell_name, species, external_donor_name and genotype. Without any registry cell
+    nothing is reported. position counts a shipment's rows by date, tube and cell.
     """
-    lab = Lab(spark, base_dir)
-    df = clean_attempts(lab.ingested(), "collab")
-    df = df.where(F.col("form_path").startswith("/lab/forms/collab/")).withColumn(
-        "shipment", F.regexp_extract("form_path", r"^/lab/forms/collab/([^/]+)/", 1))
-    df = df.withColumn("form_tube", F.col("tube_id"))
+    shipment = F.regexp_extract("form_path", r"^/lab/forms/collab/([^/]+)/", 1)
+    df = clean_attempts(ingested, "collab").withColumns(
+        {"shipment": shipment, "form_tube": F.col("tube_id")}).where("shipment != ''").drop("species")
     df = rec.assign_project_code(df, rules.COLLAB_PROJECT_RULES,
                                  rules.COLLAB_DEFAULT_PROJECT_KEY, codes)
-    cells = reg.cohort_registry(
-        *lab.registry_tables(), prefixes=rules.COLLAB_REGISTRY_PREFIXES, ranges=ranges,
-        columns=("cell_name", "species", "external_donor_name", "genotype"))
-    cells = cells.select(F.col("cell_name").alias("_cell"),
-                         F.col("species").alias("registry_species"),
-                         F.col("external_donor_name").alias("specimen_id"),
-                         F.col("genotype").alias("cell_line"))
     if cells.isEmpty():
         df = df.where(F.lit(False))
-    joined = df.join(cells, F.col("cell_id") == F.col("_cell"), "left")
-    rows = joined.select(
-        "shipment", F.col("tube_id").alias("patch_tube_name"),
-        att.h("blankFillDate").alias("blank_fill_date"),
+    fill_date = att.h("blankFillDate")
+    rows = df.join(cells, F.col("cell_id") == F.col("cell_name"), "left").select(
+        "shipment", "tube_id",
+        F.when(fill_date.rlike(r"^\d{4}-\d\d-\d\d$"), F.try_to_date(fill_date, "yyyy-MM-dd"))
+        .alias("blank_fill_date"),
         F.col("experiment_date").alias("patch_date"),
-        F.lit(None).cast("date").alias("library_prep_date"),
-        F.col("registry_species").alias("species"), "specimen_id", "cell_line", "roi_major",
-        "roi_minor", F.col("post_patch").alias("comments"), "project_code",
+        F.lit(None).cast("date").alias("library_prep_date"), "species",
+        F.col("external_donor_name").alias("specimen_id"), F.col("genotype").alias("cell_line"),
+        "roi_major", "roi_minor", F.col("post_patch").alias("comments"), "project_code",
         F.col("cell_id").alias("cell_specimen_id"), att.h("prep_type").alias("prep_type"),
         att.h("expt_type").alias("expt_type"))
-    return _published(rows, "shipment_report", ["shipment"],
-                      ["patch_date", "patch_tube_name"]).select(*rows.columns)
+    order = ["patch_date", "tube_id", "cell_specimen_id"]
+    return with_position(rows, ["shipment"],
+                         order + [c for c in SHIPMENT_COLUMNS if c not in order])
+
+
+def publish_shipments(spark: SparkSession, base_dir: str, shipments: Sequence[str] | None = None,
+                      out_dir: str | None = None, ranges=rules.COLLAB_RANGES,
+                      codes: dict[str, str] | None = None) -> DataFrame:
+    """Publish one ordered report per collaborator shipment and return all reports in ``out_dir``.
+
+    ``shipments`` limits the run to some folders (default all); reports of others stay as they are.
+    ``ranges`` limits the registry's tube numbers, ``codes`` maps project keys to accounting codes.
+    """
+    lab = Lab(spark, base_dir)
+    cells = reg.cohort_registry(
+        *lab.registry_tables(), prefixes=rules.COLLAB_REGISTRY_PREFIXES, ranges=ranges,
+        columns=("cell_name", "species", "external_donor_name", "genotype"))
+    rows = shipment_rows(lab.ingested(), cells, codes)
+    if shipments is not None:
+        rows = rows.where(F.col("shipment").isin(*shipments))
+    out_dir = out_dir or run_dir(spark, "shipments")
+    write_partitioned(rows, out_dir, ["shipment"], ["position"])
+    return spark.read.schema(rows.schema).parquet(out_dir).select(
+        "shipment", "position", *SHIPMENT_COLUMNS)
+
+
+def shipment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fourteen report columns of every collaborator tube, with its shipment folder."""
+    return publish_shipments(spark, base_dir).select("shipment", *SHIPMENT_COLUMNS)
 
 
 def write_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:

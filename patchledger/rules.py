@@ -191,6 +191,9 @@ COLLAB_PREFIXES = ("PGS4", "PHS4", "PNS4", "PDS4", "PRS4", "PZS4")
 # Tube prefixes of the collaborator registry cohort (shipments).
 COLLAB_REGISTRY_PREFIXES = ("PDS4", "PGS4", "PHS4", "PNS4", "PRS4", "PWS4", "PZS4")
 
+# Tube-number ranges (inclusive) of the collaborator registry cohort.
+COLLAB_RANGES = ((1, 51), (101, 150), (201, 250), (501, 550), (601, 750), (801, 950))
+
 # Tube-number ranges (inclusive) that belong to the hct team.
 HCT_RANGES = ((101, 150), (225, 250), (301, 350), (751, 850))
 

@@ -11,7 +11,6 @@ from patchledger.plans import jobs
 from patchledger.sources import forms
 
 SQL = {
-    "registry_cells": registry.REGISTRY_CELLS_SQL,
     "distinct_cells": registry.DISTINCT_CELLS_SQL,
     "read_operator_lookup": registry.OPERATOR_LOOKUP_SQL,
     "union_sequencing": qc.UNION_SEQUENCING_SQL,
