@@ -153,7 +153,7 @@ def weekly_rows(lab: Lab, cohort: str, start: dt.date | None = None,
                            start, end)
     eight = lambda c: F.substring(F.col(c), 1, 8)  # first eight characters: the clock
     return df.select(
-        "experiment_date",
+        "cohort", "experiment_date",
         calendars.week_start_before(F.date_add("experiment_date", 7)).alias("week_start"),
         "tube_id", F.date_format("experiment_date", "MM/dd/yyyy").alias("date"),
         "rig_operator", att.h("rigNumber").alias("rig_number"), "blank_fill_date",
@@ -177,7 +177,7 @@ def _published(df: DataFrame, job: str, keys: list[str], order: list[str]) -> Da
 
 def _weekly(spark: SparkSession, base_dir: str, cohort: str, columns, start, end) -> DataFrame:
     rows = weekly_rows(Lab(spark, base_dir), cohort, start, end)
-    rows = rows.select(F.lit(cohort).alias("cohort"), "week_start", "experiment_date", *columns)
+    rows = rows.select("cohort", "week_start", "experiment_date", *columns)
     return _published(rows, f"weekly_report_{cohort}", ["cohort", "week_start"],
                       ["experiment_date", "tube_id"]).select(*columns)
 

@@ -102,7 +102,8 @@ def write_partitioned(df: DataFrame, path: str, keys: list[str], order: list[str
     """Write one ordered file per key combination, replacing only the partitions written.
 
     Rows are clustered by the keys (each report is written by one task) and
-    sorted within each, so every report file is in report order. The number
+    sorted within each, so every report file is in report order (keys that are
+    literals would lose it, as Spark then sorts again by the keys alone). The number
     of writer tasks is pinned to the cluster's parallelism so that run-time
     coalescing of small shuffles does not leave one task writing every file.
     """
