@@ -9,8 +9,9 @@ Decoding joins ids to their pieces, a table as large as the vocabulary.
 
 from __future__ import annotations
 
+import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from patchledger.llm.corpus import SLICE_BYTES, documents, slices
@@ -118,13 +118,15 @@ def _encode_words(words: list[str], tokenizer: str) -> list[list[int]]:
     return [one.ids for one in load_tokenizer(tokenizer).encode_batch(words, add_special_tokens=False)]
 
 
-def encode_texts(docs: DataFrame, tokenizer: str | None = None,
-                 frequent: int = FREQUENT_WORDS) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str | None = None, frequent: int = FREQUENT_WORDS,
+                 then: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+                 schema: str = "doc_id bigint, ids array<int>") -> DataFrame:
     """The token ids of whole texts, as the tokenizer gives them without special tokens around.
 
     Reads doc_id and text and returns doc_id and ids, a row for each row, repeated ones too. Null
     and empty texts have no ids. The string of a special token in a text becomes that token.
-    ``frequent`` says how many words the table holds; it changes the work, not the result.
+    ``frequent`` says how many words the table holds; it changes the work, not the result. ``then``
+    may turn each batch of rows into those of another ``schema`` while they are still in the task.
     """
     path = tokenizer or default_tokenizer()
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -153,12 +155,13 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None,
                 total = np.r_[0, np.cumsum(size)]
                 own = known[np.repeat(first - total[:-1], size) + np.arange(total[-1])]
                 ends = total[np.searchsorted(begin, bounds)]
-                yield pa.RecordBatch.from_arrays(
+                encoded = pa.RecordBatch.from_arrays(
                     [part.column("doc_id"),
                      pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(own))],
                     ["doc_id", "ids"])
+                yield then(encoded) if then else encoded
 
-    return docs.mapInArrow(run, "doc_id bigint, ids array<int>")
+    return docs.mapInArrow(run, schema)
 
 
 @lru_cache(maxsize=2)
@@ -178,6 +181,30 @@ def token_pieces(tokenizer: str) -> pa.Array:
     return pa.array(pieces, pa.large_binary())
 
 
+def _list_ends(rows: pa.Array) -> np.ndarray:
+    return np.r_[0, np.cumsum(pc.list_value_length(rows).fill_null(0).to_numpy(), dtype=np.int64)]
+
+
+def decoded_texts(rows: pa.Array, tokenizer: str) -> pa.Array:
+    """The texts of lists of token ids, by looking each id up among the pieces."""
+    pieces, ends, out, start = token_pieces(tokenizer), _list_ends(rows), [pa.array([], pa.string())], 0
+    flat = rows.flatten().to_numpy(zero_copy_only=False)
+    while start < len(rows):  # some rows at a time, as a token takes many times its bytes here
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1)
+        own = flat[ends[start]:ends[stop]]
+        own = np.where((own < 0) | (own >= len(pieces)), len(pieces) - 1, own)
+        joined = pieces.take(pa.array(own))
+        at = np.frombuffer(joined.buffers()[1], np.int64, len(own) + 1)[ends[start:stop + 1] - ends[start]]
+        texts = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), stop - start, [None, pa.py_buffer(at), joined.buffers()[2]])
+        try:
+            out.append(texts.cast(pa.string()))
+        except pa.ArrowInvalid:  # half a character
+            out.append(pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string()))
+        start = stop
+    return pc.if_else(rows.is_valid(), pa.concat_arrays(out), None)
+
+
 def decode_ids(ids: Column, tokenizer: str | None = None) -> Column:
     """The text that token ids stand for, special tokens included.
 
@@ -186,31 +213,27 @@ def decode_ids(ids: Column, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def run(rows: pa.Array) -> pa.Array:
-        pieces = token_pieces(path)
-        flat = rows.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        flat = np.where((flat < 0) | (flat >= len(pieces)), len(pieces) - 1, flat)
-        joined = pieces.take(pa.array(flat))
-        ends = np.r_[0, np.cumsum(pc.list_value_length(rows).fill_null(0).to_numpy())]
-        at = np.frombuffer(joined.buffers()[1], np.int64, len(flat) + 1)[ends]
-        data = joined.buffers()[2]
-        raw = data.to_pybytes() if data is not None else b""
-        out = [raw[a:b].decode(errors="replace") for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-        return pa.array(out, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+        return decoded_texts(rows, path)
 
     return run(ids)
 
 
-@F.arrow_udf(T.BinaryType())
-def id_bytes(rows: pa.Array) -> pa.Array:
-    """Token ids as little-endian unsigned 32-bit numbers."""
-    return pa.array([None if ids.values is None else ids.values.to_numpy().astype("<u4").tobytes()
-                     for ids in rows], pa.binary())
-
-
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encode the whole corpus and decode it again: token counts and check sums of both."""
-    ids = F.col("ids")
-    return encode_texts(documents(spark, base_dir)).select(
-        "doc_id", F.size(ids).cast("bigint").alias("n_tokens"),
-        F.sha2(id_bytes(ids), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(ids).cast("binary"), 256).alias("decoded_sha256"))
+    """Encode the whole corpus and decode it again: token counts and check sums of both.
+
+    Ids are summed as little-endian unsigned 32-bit numbers, decoded texts in UTF-8."""
+    path = default_tokenizer()
+
+    def digest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, ends = batch.column("ids"), _list_ends(batch.column("ids")).tolist()
+        raw = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        sums = [[hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(ends[:-1], ends[1:])],
+                [hashlib.sha256(text.as_buffer()).hexdigest()
+                 for text in decoded_texts(ids, path).cast(pa.binary())]]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pc.list_value_length(ids).cast(pa.int64()),
+             *(pa.array(x, pa.string()) for x in sums)],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return encode_texts(documents(spark, base_dir), path, then=digest, schema=(
+        "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"))
