@@ -23,22 +23,32 @@ from patchledger.llm.corpus import documents, store
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Drop documents that score as junk. Null and empty texts are scored as empty ones; repeated
+    rows get the same score; without labels nothing can be told apart and all stay."""
     return quality.drop_low_quality(spark, docs, base_dir)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep the smallest id of each text, up to white space. Null texts count as empty, so one of
+    them stays; rows without an id give way to those with one."""
     return chunk_recipes.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep the smallest id of each group of near copies. Texts without words are in no group, nor
+    are rows without an id: all of them stay."""
     return near_copies.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Repeat or leave out documents by their source, a null source being one of its own. Null and
+    empty texts are mixed like others."""
     return mixing.mix_tempered(docs).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Pack the documents' tokens. Null and empty texts are one token; repeated documents are packed
+    as often as they come."""
     return packing.pack_documents(docs)
 
 
