@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from patchledger.plans.ingest import ingest_frames, read_attempts
 from patchledger.plans.lab import Lab
 from patchledger.sources.tables import read_table
-from patchledger.streaming.forms_stream import ingest_new_forms
+from patchledger.streaming.forms_stream import add_form_files, ingest_new_forms
 
 
 def test_stream_restart_equals_batch(spark, data_root):
@@ -33,3 +33,22 @@ def test_stream_restart_equals_batch(spark, data_root):
     cols = [c for c in batch.columns]
     assert sorted(map(tuple, streamed.select(*cols).collect()), key=repr) == \
         sorted(map(tuple, batch.select(*cols).collect()), key=repr)
+
+
+def test_a_repeated_batch_changes_nothing(spark, data_root, tmp_path):
+    base, out = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    files, operators = read_table(spark, base, "form_files"), read_table(spark, base, "rig_operators")
+    first, later = files.where("path < '/lab/forms/hct/2021'"), files.where("path > '/lab/forms/hct/2020'")
+
+    def stored():
+        return sorted(map(tuple, read_attempts(spark, f"{out}/attempts").collect()), key=repr)
+
+    add_form_files(first, 0, operators, out)
+    before = stored()
+    add_form_files(first, 0, operators, out)
+    assert stored() == before
+    # Paths of the first batch come again in the second.
+    for _ in range(2):
+        add_form_files(later, 1, operators, out)
+        paths = [r[0] for r in spark.read.parquet(f"{out}/attempts").select("form_path", "attempt").distinct().collect()]
+        assert len(stored()) == len(paths) > len(before)
