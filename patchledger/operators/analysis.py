@@ -210,3 +210,43 @@ def qc_conflicts(cells: DataFrame, sweeps: DataFrame, features: DataFrame, qc_fl
     return (rows(recording, "recording", "qc_status", state)
             .union(rows(extraction, "features", "cell_fx", found))
             .union(marked.select("cell_id", check, "sweep_id", "sweep_number", "file_value", "registry_value")))
+
+
+def _shortened(text: Column, most: int) -> Column:
+    """A text and all that is left of it after deleting up to ``most`` characters."""
+    found = F.array(text)
+    for _ in range(most):
+        less = F.transform(found, lambda t: F.transform(
+            F.sequence(F.lit(1), F.greatest(F.length(t), F.lit(1))),
+            lambda i: F.concat(F.substring(t, 1, i - 1), F.substring(t, i + 1, F.length(t)))))
+        found = F.array_distinct(F.concat(found, F.flatten(less)))
+    return found
+
+
+def suggest_matches(tubes: DataFrame, specimens: DataFrame, max_distance: int = 2) -> DataFrame:
+    """For tubes that the registry lacks, the unclaimed registry cells they were probably meant to be.
+
+    ``tubes`` has form_path, attempt, cell_id and tube_id of successful attempts. A cell is proposed
+    if its tube is at most ``max_distance`` edits away or its name is the attempt's cell id. Texts so
+    close have a shortened form in common, so they meet in a join on those and not each with each.
+    """
+    cells = specimens.where(F.col("patched_cell_container").isNotNull()).select(
+        F.col("id").alias("registry_id"), F.col("name").alias("registry_cell"),
+        F.col("patched_cell_container").alias("registry_tube"))
+    attempts = tubes.select("form_path", "attempt", F.col("cell_id").alias("form_cell"),
+                            F.col("tube_id").alias("form_tube"))
+    lacking = attempts.join(cells, F.col("form_tube") == F.col("registry_tube"), "left_anti")
+    unclaimed = cells.join(attempts, F.col("form_tube") == F.col("registry_tube"), "left_anti")
+    near = (lacking.withColumn("short", F.explode(_shortened(F.col("form_tube"), max_distance)))
+            .join(unclaimed.withColumn("short", F.explode(_shortened(F.col("registry_tube"), max_distance))),
+                  "short").drop("short"))
+    named = lacking.join(unclaimed, F.col("form_cell") == F.col("registry_cell"))
+    pairs = near.unionByName(named).distinct().withColumns({
+        "tube_distance": F.levenshtein("form_tube", "registry_tube"),
+        "name_distance": F.levenshtein("form_cell", "registry_cell")}).where(
+        (F.col("tube_distance") <= max_distance) | (F.coalesce("name_distance", F.lit(1)) == 0))
+    order = Window.partitionBy("form_path", "attempt").orderBy(
+        F.col("name_distance").asc_nulls_last(), "tube_distance", "registry_id")
+    return pairs.select("form_path", "attempt", "registry_id", "form_cell", "form_tube", "registry_cell",
+                        "registry_tube", "tube_distance", "name_distance",
+                        F.row_number().over(order).alias("position"))

@@ -72,3 +72,9 @@ def qc_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return analysis.qc_conflicts(
         cells, lab.table("ephys_sweeps"), lab.table("ephys_features"), qc.extract_qc_flags(files),
         qc.extract_feature_states(files), qc.extract_sweep_tags(files))
+
+
+def suggest_matches(spark: SparkSession, base_dir: str, max_distance: int = 2) -> DataFrame:
+    """Registry cells that patch tubes without one were probably meant to be."""
+    lab = Lab(spark, base_dir)
+    return analysis.suggest_matches(_tubes(lab), lab.table("specimens"), max_distance)

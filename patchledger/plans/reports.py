@@ -408,9 +408,11 @@ def publish_shipments(spark: SparkSession, base_dir: str, shipments: Sequence[st
         "shipment", "position", *SHIPMENT_COLUMNS)
 
 
-def shipment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def shipment_report(spark: SparkSession, base_dir: str, ranges=rules.COLLAB_RANGES,
+                    codes: dict[str, str] | None = None) -> DataFrame:
     """The fourteen report columns of every collaborator tube, with its shipment folder."""
-    return publish_shipments(spark, base_dir).select("shipment", *SHIPMENT_COLUMNS)
+    return publish_shipments(spark, base_dir, ranges=ranges, codes=codes).select(
+        "shipment", *SHIPMENT_COLUMNS)
 
 
 def write_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -129,3 +129,34 @@ def test_conflicts_of_files_and_registry(spark):
         (1, "features", None, None, "Passed", "absent"), (2, "features", None, None, "Failed", "present"),
         *[(1, "sweep", i, 5, name, "auto_passed") for i in (50, 51) for name in ("noise", "baseline")],
         (1, "missing_sweep", None, 7, "noise", None)], key=repr)
+
+
+@pytest.mark.parametrize("most", [2, 1])
+def test_suggested_matches(spark, most):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            old, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(old[j] + 1, row[-1] + 1, old[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = np.random.default_rng(1)
+    tubes = {"".join(rng.choice(list("ab1é"), rng.integers(1, 7))) for _ in range(80)}
+    forms = [("f", i, f"c{i % 9}" if i % 4 else None, t) for i, t in enumerate(sorted(tubes)[::2])]
+    forms += [("g", 1, "c1", "taken"), ("g", 2, "named", "quite another")]
+    cells = [(i, f"c{i % 11}", t) for i, t in enumerate(sorted(tubes)[1::2])]
+    cells += [(100, "c1", "taken"), (101, "named", "far from all"), (102, "c2", None), (103, "c3", forms[5][3])]
+    known = {t for *_, t in cells}
+    claimed = {t for *_, t in forms}
+    expected = []
+    for path, attempt, cell, tube in forms:
+        found = [(edits(cell, name) if cell else None, edits(tube, t), i) for i, name, t in cells
+                 if tube not in known and t and t not in claimed and (edits(tube, t) <= most or name == cell)]
+        found.sort(key=lambda f: (f[0] is None, f[0] or 0, f[1], f[2]))
+        expected += [(path, attempt, i, t, n, k) for k, (n, t, i) in enumerate(found, 1)]
+    table = spark.createDataFrame(forms, "form_path string, attempt int, cell_id string, tube_id string")
+    specimens = spark.createDataFrame(cells, "id bigint, name string, patched_cell_container string")
+    got = analysis.suggest_matches(table, specimens, most).select(
+        "form_path", "attempt", "registry_id", "tube_distance", "name_distance", "position")
+    assert rows(got) == sorted(expected, key=repr) and expected
