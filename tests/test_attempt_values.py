@@ -125,3 +125,10 @@ def test_one_tube_on_two_cells(spark):
     found = issues(spark, tube, tube, "mMET", "None", ("c", "d"))
     assert {(r["check"], r.form_cell, r.form_tube, r.registry_cell, r.registry_tube) for r in found} == {
         ("V2", "c", tube, None, None), ("V3", None, None, "d", tube), ("V4", "c", tube, "d", tube)}
+
+
+def test_batches_with_different_columns(spark):
+    first = spark.createDataFrame([("a", 1), ("a", 1)], "form_path string, attempt int")
+    second = spark.createDataFrame([("slice", "b")], "prep_type string, form_path string")
+    assert sorted(values(att.union_batches(first, second), "form_path", "attempt", "prep_type")) == [
+        ("a", 1, None), ("a", 1, None), ("b", None, "slice")]

@@ -31,7 +31,8 @@ FORMS = [
                                              attempt("Sst-000001.01.02", "P1S4_210304_001_A01", roi="None, None"),
                                              attempt("Sst-000001.01.03", "NA"), attempt("x", "P1S4_210304_009_A01", "FAILURE")],
          virus_enhancer="AAV"),
-    form("/lab/forms/hct/b_PS.json", NEXT, [attempt("H21.001.01", "P1S4_210305_101_A01")], limsSpecName="H21.001.01"),
+    form("/lab/forms/hct/b_PS.json", NEXT, [attempt("H21.001.01", "P1S4_210305_101_A01", approach={"pilotName": "None"})],
+         limsSpecName="H21.001.01"),
     form("/lab/forms/collab/site1/one/c_PS.json", NEXT, [
         attempt("Q1", "PGS4_210305_601_A01"), attempt("Q2", "PDS4_210305_602_A01")], prep_type="slice", blankFillDate="March 2"),
     form("/lab/forms/collab/site2/d_PS.json", DAY, [attempt("Q3", "PGS4_210304_603_A01")], limsSpecName="Q20")]
@@ -129,10 +130,13 @@ def test_registry(spark, lab):
 
 
 def test_daily_report_and_its_count(spark, lab):
-    # The hct tube agrees with the registry; the ivscc day is blocked by a pilot project without its prefix.
+    # The hct tube agrees with the registry; ivscc has a pilot project without its tube prefix.
     gate = {(r.cohort, r.report_date): r.state for r in jobs.quality_gate(spark, lab).collect()}
-    assert gate[("ivscc", DAY)] == "blocked" and gate[("hct", NEXT)] == "blocked"
-    assert jobs.count_tubes(spark, lab).count() == 0
+    assert gate[("ivscc", DAY)] == "blocked" and gate[("hct", NEXT)] == "ready"
+    assert [tuple(r) for r in jobs.count_tubes(spark, lab).collect()] == [("hct", NEXT, 1)]
+    assert [tuple(r) for r in reports.daily_report(spark, lab).collect()] == [
+        ("hct", NEXT, "P1S4_210305_101_A01", "2021-03-02", NEXT, None, "Human", "H21.001", "", "VISp", "L2-3",
+         "nucleus_present", "PGA", "H21.001.01")]
 
 
 def test_metrics(spark, lab):
