@@ -254,6 +254,19 @@ def test_edit_distance():
             not k or not similar_lines.within_edits(a, b, k - 1))
 
 
+def test_edits_of_long_lines():
+    rng = np.random.default_rng(6)
+    text = "".join(rng.choice(list("abcdefgh "), 100_000))
+    changed = list(text)
+    for place in rng.choice(len(text), 3000, replace=False):
+        changed[place] = "z"
+    changed = "new " + "".join(changed)
+    assert similar_lines.within_edits(text, changed, 3004 + 300)
+    assert not similar_lines.within_edits(text, changed, 2900)
+    other = "".join(rng.choice(list("abcdefgh "), 100_000))
+    assert not similar_lines.within_edits(text, other, 10_000)
+
+
 def test_vector_links(spark, monkeypatch):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 8))
