@@ -17,7 +17,7 @@ from patchledger.operators import attempts as att
 from patchledger.plans.ingest import ATTEMPT_COLUMNS, read_attempts
 from patchledger.sources import forms
 from patchledger.sources.sinks import materialize, run_dir
-from patchledger.sources.tables import read_table, small
+from patchledger.sources.tables import read_table, small, table_path
 
 FORM_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -28,7 +28,9 @@ FORM_FILE_SCHEMA = T.StructType([
 
 def new_form_files(spark: SparkSession, source: str, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of delivered form-file rows from the Parquet files under ``source``."""
+    """A stream of delivered form-file rows from the Parquet files under ``source``.
+
+    ``source`` may be a pattern; only as such can it name a single file."""
     reader = spark.readStream.schema(FORM_FILE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -87,7 +89,8 @@ def ingest_new_forms_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the form files of ``base_dir`` into a fresh attempts table; return it."""
     out_dir = run_dir(spark, "ingest_new_forms")
     operators = read_table(spark, base_dir, "rig_operators")
-    attempts_path, _ = ingest_new_forms(spark, base_dir, operators, out_dir,
-                                        glob="form_files*")
+    # As a pattern, the table's path may be a file or a folder of files.
+    source = table_path(base_dir, "form_files")
+    attempts_path, _ = ingest_new_forms(spark, f"{source[:-1]}[{source[-1]}]", operators, out_dir)
     return read_attempts(spark, attempts_path).withColumn(
         "experiment_date", F.col("experiment_date").cast("date"))

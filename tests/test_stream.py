@@ -1,14 +1,18 @@
 """Streaming ingest equals batch ingest, across a restart from its checkpoint."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from patchledger.plans.ingest import ingest_frames, read_attempts
+from patchledger.plans.ingest import ingest_frames, read_attempts, run_ingest
 from patchledger.plans.lab import Lab
 from patchledger.sources.tables import read_table
-from patchledger.streaming.forms_stream import add_form_files, ingest_new_forms
+from patchledger.streaming.forms_stream import add_form_files, ingest_new_forms, ingest_new_forms_job
 
 
 def test_stream_restart_equals_batch(spark, data_root):
@@ -52,3 +56,20 @@ def test_a_repeated_batch_changes_nothing(spark, data_root, tmp_path):
         add_form_files(later, 1, operators, out)
         paths = [r[0] for r in spark.read.parquet(f"{out}/attempts").select("form_path", "attempt").distinct().collect()]
         assert len(stored()) == len(paths) > len(before)
+
+
+@pytest.mark.parametrize("table", ["form_files.parquet", "form_files.parquet/part-0.parquet", "form_files/part-0.parquet"])
+def test_form_table_as_a_file_or_a_folder(spark, tmp_path, table):
+    # Made-up forms; those of the other table must not be read.
+    forms = [(f"/lab/forms/ivscc/{name}_PS.json", dt.datetime(2021, 3, 6), json.dumps(
+        {"formVersion": "2.0.10", "limsSpecName": name, "date": "2021-03-04 09:30:00 -07:00", "rigOperator": "adae",
+         "pipettes": [{"pipetteSpecName": f"{name}.01", "status": "SUCCESS"}]})) for name in ("a", "b", "c")]
+    names = ("path", "modified_at", "content")
+    for file, rows in ((table, forms[:2]), ("form_files_old.parquet", forms[2:])):
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table(dict(zip(names, map(list, zip(*rows))))), tmp_path / file)
+    spark.createDataFrame([("Ada Example", "adae", "P1")], "name string, login string, p_user string").write.parquet(
+        str(tmp_path / "rig_operators.parquet"))
+    got = sorted(ingest_new_forms_job(spark, str(tmp_path)).collect())
+    assert [r.cell_id for r in got] == ["a.01", "b.01"]
+    assert got == sorted(run_ingest(spark, str(tmp_path)).collect())
