@@ -229,22 +229,30 @@ def suggest_matches(tubes: DataFrame, specimens: DataFrame, max_distance: int =
     ``tubes`` has form_path, attempt, cell_id and tube_id of successful attempts. A cell is proposed
     if its tube is at most ``max_distance`` edits away or its name is the attempt's cell id. Texts so
     close have a shortened form in common, so they meet in a join on those and not each with each.
+    Each text is shortened once, however many attempts or cells have it.
     """
     cells = specimens.where(F.col("patched_cell_container").isNotNull()).select(
         F.col("id").alias("registry_id"), F.col("name").alias("registry_cell"),
         F.col("patched_cell_container").alias("registry_tube"))
-    attempts = tubes.select("form_path", "attempt", F.col("cell_id").alias("form_cell"),
-                            F.col("tube_id").alias("form_tube"))
-    lacking = attempts.join(cells, F.col("form_tube") == F.col("registry_tube"), "left_anti")
-    unclaimed = cells.join(attempts, F.col("form_tube") == F.col("registry_tube"), "left_anti")
-    near = (lacking.withColumn("short", F.explode(_shortened(F.col("form_tube"), max_distance)))
-            .join(unclaimed.withColumn("short", F.explode(_shortened(F.col("registry_tube"), max_distance))),
-                  "short").drop("short"))
+    attempts = stored(tubes.select("form_path", "attempt", F.col("cell_id").alias("form_cell"),
+                                   F.col("tube_id").alias("form_tube")), "patch_tubes")
+    same_tube = F.col("form_tube") == F.col("registry_tube")
+    lacking = stored(attempts.join(cells, same_tube, "left_anti"), "tubes_without_cell")
+    unclaimed = stored(cells.join(attempts, same_tube, "left_anti"), "unclaimed_cells")
+
+    def shortened(df: DataFrame, tube: str) -> DataFrame:
+        return df.select(tube).distinct().withColumn("short", F.explode(_shortened(F.col(tube), max_distance)))
+
+    # Shortened forms are some hundred times the texts, which the optimizer's estimate leaves out; the
+    # hint keeps them from being broadcast.
+    alike = (shortened(lacking, "form_tube").join(shortened(unclaimed, "registry_tube").hint("merge"), "short")
+             .where(F.levenshtein("form_tube", "registry_tube") <= max_distance)
+             .select("form_tube", "registry_tube").distinct())
+    near = lacking.join(alike, "form_tube").join(unclaimed, "registry_tube")
     named = lacking.join(unclaimed, F.col("form_cell") == F.col("registry_cell"))
     pairs = near.unionByName(named).distinct().withColumns({
         "tube_distance": F.levenshtein("form_tube", "registry_tube"),
-        "name_distance": F.levenshtein("form_cell", "registry_cell")}).where(
-        (F.col("tube_distance") <= max_distance) | (F.coalesce("name_distance", F.lit(1)) == 0))
+        "name_distance": F.levenshtein("form_cell", "registry_cell")})
     order = Window.partitionBy("form_path", "attempt").orderBy(
         F.col("name_distance").asc_nulls_last(), "tube_distance", "registry_id")
     return pairs.select("form_path", "attempt", "registry_id", "form_cell", "form_tube", "registry_cell",

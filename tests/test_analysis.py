@@ -160,3 +160,18 @@ def test_suggested_matches(spark, most):
     got = analysis.suggest_matches(table, specimens, most).select(
         "form_path", "attempt", "registry_id", "tube_distance", "name_distance", "position")
     assert rows(got) == sorted(expected, key=repr) and expected
+
+
+def test_shortened_tubes_are_never_broadcast(spark, tmp_path):
+    tubes = spark.createDataFrame([("f", 1, "c", "P1S4_210304_001_A01")],
+                                  "form_path string, attempt int, cell_id string, tube_id string")
+    specimens = spark.createDataFrame([(1, "d", "P1S4_210304_002_A01")],
+                                      "id bigint, name string, patched_cell_container string")
+    # Tables read from files have a known, small size.
+    for name, df in (("tubes", tubes), ("specimens", specimens)):
+        df.write.parquet(str(tmp_path / name))
+    found = analysis.suggest_matches(*[spark.read.parquet(str(tmp_path / n)) for n in ("tubes", "specimens")])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [short#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert [r.registry_id for r in found.collect()] == [1]
