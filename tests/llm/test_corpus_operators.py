@@ -254,6 +254,27 @@ def test_edit_distance():
             not k or not similar_lines.within_edits(a, b, k - 1))
 
 
+def test_unrelated_lines_are_refused_without_counting_edits(monkeypatch):
+    rng = np.random.default_rng(8)
+    words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(100)]
+    line = " ".join(words)
+    # Lines with some characters left out, changed or added, around the limit.
+    for edits in range(40, 100, 3):
+        other = list(line)
+        for place in rng.integers(0, len(line), edits):
+            other[place] = rng.choice(["", "z", "yx"])
+        other = "".join(other)
+        exact = similar_lines.edit_distance(line, other)
+        for most in (exact - 1, exact, 70):
+            assert similar_lines.within_edits(line, other, most) == (exact <= most)
+
+    def counted(a, b):
+        raise AssertionError("edits were counted")
+
+    monkeypatch.setattr(similar_lines, "edit_distance", counted)
+    assert not similar_lines.within_edits(line, " ".join(rng.permutation(words)), 70)
+
+
 def test_edits_of_long_lines():
     rng = np.random.default_rng(6)
     text = "".join(rng.choice(list("abcdefgh "), 100_000))
