@@ -49,23 +49,39 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block, size = block + 1, 0
 
 
+def _block_counts(block: int, grams: list[np.ndarray]) -> pa.RecordBatch:
+    both = np.sort(np.concatenate(grams))
+    names = both >> 1
+    edges = np.flatnonzero(np.r_[True, names[1:] != names[:-1], True])
+    targets = np.r_[0, np.cumsum(both & 1)][edges]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(edges) - 1, block)), pa.array(names[edges[:-1]]),
+         pa.array(np.diff(edges)), pa.array(np.diff(targets))],
+        ["block", "gram", "n", "n_target"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the n-grams of each block of neighbouring rows, also of one that spans batches.
+
+    Each n-gram comes once for a block, as every row is later joined with its losses."""
+    block, held = -1, []
     for batch in batches:
         for part in slices(batch, "text", BLOCK_BYTES):
             grams, bounds = byte_ngrams(part.column("text"))
-            target = np.repeat(part.column("target").to_numpy(zero_copy_only=False),
-                               np.diff(bounds))
-            blocks = np.repeat(part.column("block").to_numpy(), np.diff(bounds))
-            for block in np.unique(blocks):
-                own = blocks == block
-                both = np.sort(grams[own] << 1 | target[own])
-                names = both >> 1
-                edges = np.flatnonzero(np.r_[True, names[1:] != names[:-1], True])
-                targets = np.r_[0, np.cumsum(both & 1)][edges]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(edges) - 1, block)), pa.array(names[edges[:-1]]),
-                     pa.array(np.diff(edges)), pa.array(np.diff(targets))],
-                    ["block", "gram", "n", "n_target"])
+            grams = grams << 1 | np.repeat(part.column("target").to_numpy(zero_copy_only=False),
+                                           np.diff(bounds))
+            blocks = part.column("block").to_numpy()
+            edges = np.flatnonzero(np.r_[True, blocks[1:] != blocks[:-1], True])
+            for start, stop in zip(edges[:-1], edges[1:]):
+                if bounds[start] == bounds[stop]:
+                    continue
+                if held and blocks[start] != block:
+                    yield _block_counts(block, held)
+                    held = []
+                block = blocks[start]
+                held.append(grams[bounds[start]:bounds[stop]])
+    if held:
+        yield _block_counts(block, held)
 
 
 def ngram_losses(counts: DataFrame) -> DataFrame:
@@ -162,11 +178,11 @@ def score_domain(docs: DataFrame, targets: DataFrame) -> DataFrame:
                   .select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                           F.coalesce("target", F.lit(False)).alias("target"))
                   .mapInArrow(_deal, "doc_id bigint, text string, target boolean, block bigint"),
-                  "domain")
+                  "domain", "zstd")
     grams = store(dealt.mapInArrow(_count, "block bigint, gram bigint, n bigint, n_target bigint"),
-                  "domain")
+                  "domain", "zstd")
     counts = store(grams.groupBy("gram").agg(F.sum("n").alias("n"),
-                                             F.sum("n_target").alias("n_target")), "domain")
+                                             F.sum("n_target").alias("n_target")), "domain", "zstd")
     asked = grams.select("block", "gram").join(ngram_losses(counts), "gram")
     return (dealt.select("block", "doc_id", "text").groupBy("block")
             .cogroup(asked.groupBy("block"))

@@ -370,3 +370,15 @@ def test_domain_scores_use_four_bytes_of_context(spark):
     got = {r.doc_id: r.score for r in domain_scoring.score_domain(
         table, table.where("doc_id = 1")).collect()}
     assert got[3] < got[4] - 0.1
+
+
+def test_domain_counts_name_an_ngram_once_in_a_block():
+    def batch(*rows):
+        return pa.RecordBatch.from_pylist([{"text": t, "target": target, "block": block}
+                                           for t, target, block in rows])
+
+    got = [r for part in domain_scoring._count(iter([
+        batch(("ab", True, 7), ("", False, 7)), batch(("ab", False, 7), ("", True, 8), ("a", True, 9))]))
+        for r in part.to_pylist()]
+    a, ab = ord("a"), ord("a") << 8 | ord("b")
+    assert [tuple(r.values()) for r in got] == [(7, a, 2, 1), (7, ab, 2, 1), (9, a, 1, 1)]
