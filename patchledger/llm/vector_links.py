@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,7 @@ SLACK = 1e-6
 
 
 def _unit(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), dtype=np.float64)
-    rows = rows.reshape(len(column), -1)
+    rows = pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
     # Scaled first, so that squares neither overflow nor vanish.
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt(np.square(rows).sum(axis=1, keepdims=True))
@@ -53,28 +53,36 @@ def net(cosines: np.ndarray, radius: float) -> np.ndarray:
     return centre
 
 
-class CoverTree:
-    """Nested levels over a block's points: centres, covering radii and each lower node's parent.
+def cover_levels(points: np.ndarray) -> np.ndarray:
+    """For each level of a cover tree, from the top, every point's centre as a point's index.
 
     A level that has more than half as many nodes as the one below could not prune enough to pay
     for itself and is left out."""
+    levels, centres, node = [], np.arange(len(points)), np.arange(len(points))
+    cosines = points @ points.T
+    for radius in reversed(RADII):
+        kept, parent = np.unique(net(cosines, radius), return_inverse=True)
+        if 2 * len(kept) > len(centres):
+            continue
+        node, centres = parent[node], centres[kept]
+        cosines = cosines[np.ix_(kept, kept)]
+        levels.insert(0, centres[node])
+    return np.array(levels, dtype=np.int64).reshape(-1, len(points))
+
 
-    def __init__(self, points: np.ndarray) -> None:
+class CoverTree:
+    """Nested levels over a block's points: centres, covering radii and each lower node's parent."""
+
+    def __init__(self, points: np.ndarray, levels: np.ndarray) -> None:
         self.points, self.levels = points, []
-        centres, node = np.arange(len(points)), np.arange(len(points))
-        cosines = points @ points.T
-        for radius in reversed(RADII):
-            own = net(cosines, radius)
-            kept, parent = np.unique(own, return_inverse=True)
-            if 2 * len(kept) > len(centres):
-                continue
-            node, centres = parent[node], centres[kept]
-            cosines = cosines[np.ix_(kept, kept)]
-            away = np.sqrt(np.maximum(2 - 2 * np.einsum(
-                "ij,ij->i", points, points[centres[node]]), 0))
+        below = np.arange(len(points))
+        for own in levels[::-1]:
+            centres, node = np.unique(own, return_inverse=True)
+            away = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", points, points[own]), 0))
             cover = np.zeros(len(centres))
             np.maximum.at(cover, node, away)
-            self.levels.insert(0, (centres, cover, parent))
+            self.levels.insert(0, (centres, cover, node[below]))
+            below = centres
 
 
 def linked_pairs(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +115,26 @@ def linked_pairs(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray,
     return rows[i], columns[j]
 
 
+def _cover(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+    """Add each vector's place in its block and the places of its centres in the block's tree."""
+    places, nodes = [], []
+    for start, stop in zip(bounds[:-1], bounds[1:]):
+        levels = cover_levels(_unit(rows.column("embedding").slice(start, stop - start)))
+        places.append(np.arange(stop - start))
+        nodes += list(levels.T)
+    return (rows.append_column("place", pa.array(np.concatenate(places)))
+            .append_column("nodes", pa.array(nodes, pa.list_(pa.int64())))
+            .combine_chunks().to_batches()[0])
+
+
+def _tree(rows: pa.Table, units: np.ndarray, own: np.ndarray) -> CoverTree:
+    """The tree of a block whose rows stand at ``own``, in any order."""
+    rows = rows.take(pa.array(own))
+    at = np.argsort(rows.column("place").to_numpy())
+    nodes = pc.list_flatten(rows.column("nodes")).to_numpy()
+    return CoverTree(units[own], at[nodes.reshape(len(own), len(nodes) // len(own)).T])
+
+
 def _compare(cosine: float):
     def work(rows: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
         ids, blocks = rows.column("rep").to_numpy(), rows.column("block").to_numpy()
@@ -116,8 +144,9 @@ def _compare(cosine: float):
             units = _unit(rows.column("embedding").slice(start, stop - start))
             side = blocks[start:stop] == blocks[start]
             one, two = np.flatnonzero(side), np.flatnonzero(~side)
-            tree = CoverTree(units[one])
-            i, j = linked_pairs(tree, CoverTree(units[two]) if len(two) else tree, cosine)
+            trees = rows.select(["place", "nodes"]).slice(start, stop - start)
+            tree = _tree(trees, units, one)
+            i, j = linked_pairs(tree, _tree(trees, units, two) if len(two) else tree, cosine)
             i, j = one[i], two[j] if len(two) else one[j]
             i, j = i[i != j], j[i != j]
             if len(two):
@@ -213,14 +242,19 @@ def link_vectors(vectors: DataFrame, cosine: float = MIN_COSINE) -> DataFrame:
 def _link_classes(classes: DataFrame, cosine: float) -> DataFrame:
     celled, centres = _cells(classes)
     partners = small(store(_partners(celled, centres, float(np.sqrt(2 - 2 * cosine))), "vectors"))
-    own = F.concat_ws("/", "cell", F.pmod(F.xxhash64("rep"), F.col("blocks")))
-    dealt = celled.join(partners, "cell").select(
-        "rep", "copies", "embedding", own.alias("own"), "other_cell",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("other_blocks") - 1)).alias("k"))
-    other = F.concat_ws("/", "other_cell", "k")
+    blocks = celled.join(partners.where("cell = other_cell").select("cell", "blocks"), "cell").select(
+        "rep", "copies", "embedding", "cell",
+        F.xxhash64("cell", F.pmod(F.xxhash64("rep"), F.col("blocks"))).alias("block"))
+    # A block is compared with many others, so its tree is built before it is copied to them.
+    kind = celled.schema["embedding"].dataType.simpleString()
+    covered = map_groups(blocks, "block", f"rep bigint, copies bigint, embedding {kind}, cell int,"
+                                          " block bigint, place bigint, nodes array<bigint>", _cover)
+    other = F.xxhash64("other_cell", "k")
+    dealt = covered.join(partners, "cell").withColumn(
+        "k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("other_blocks") - 1)))
     return map_groups(
-        dealt.select("rep", "copies", "embedding", F.xxhash64("own").alias("block"),
-                     F.xxhash64(F.least("own", other), F.greatest("own", other)).alias("task")),
+        dealt.select("rep", "copies", "embedding", "block", "place", "nodes",
+                     F.xxhash64(F.least("block", other), F.greatest("block", other)).alias("task")),
         "task", "rep bigint, links bigint, root bigint", _compare(cosine))
 
 

@@ -382,3 +382,46 @@ def test_domain_counts_name_an_ngram_once_in_a_block():
         for r in part.to_pylist()]
     a, ab = ord("a"), ord("a") << 8 | ord("b")
     assert [tuple(r.values()) for r in got] == [(7, a, 2, 1), (7, ab, 2, 1), (9, a, 1, 1)]
+
+
+def clustered_vectors(n):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(12, 8))
+    return centres[rng.integers(0, 12, n)] + rng.normal(size=(n, 8)) * rng.choice([0.05, 0.3], (n, 1))
+
+
+def cosine_links(x):
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    return (unit @ unit.T >= 0.9).sum(axis=1) - 1
+
+
+def test_blocks_of_vectors_are_compared_by_trees_built_before(monkeypatch):
+    x = clustered_vectors(300)
+    blocks = []
+    for number, own in enumerate((np.arange(120), np.arange(120, 300))):
+        rows = pa.table({"rep": own, "copies": np.ones(len(own), np.int64), "embedding": list(x[own]),
+                         "block": np.full(len(own), number)})
+        blocks.append(vector_links._cover(rows, np.array([0, len(own)])))
+    assert len(blocks[0].column("nodes")[0]) > 0
+
+    def built(*_):
+        raise AssertionError("a tree was built again")
+
+    monkeypatch.setattr(vector_links, "net", built)
+    found = np.zeros(300, np.int64)
+    for parts in (blocks[:1], blocks[1:], blocks):
+        rows = pa.Table.from_batches(parts)
+        order = np.random.default_rng(1).permutation(rows.num_rows)
+        got = vector_links._compare(0.9)(rows.take(pa.array(order)).combine_chunks(),
+                                         np.array([0, rows.num_rows]))
+        np.add.at(found, got.column("rep").to_numpy(), got.column("links").to_numpy())
+    assert (found == cosine_links(x)).all()
+
+
+def test_vector_links_across_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "BLOCK", 60)
+    x = clustered_vectors(400)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)],
+                                  "vec_id bigint, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in vector_links.link_vectors(table).collect()}
+    assert [got[i] for i in range(len(x))] == cosine_links(x).tolist()
