@@ -238,6 +238,31 @@ def test_lines_with_a_changed_word(spark):
     assert got.where("doc_id < 1000").isEmpty() and got.count() >= 396
 
 
+def test_similar_lines_are_found_in_a_corpus_of_any_size(spark):
+    rng = np.random.default_rng(9)
+
+    def made():
+        return " ".join("".join(rng.choice(list("abcdefghiklmnoprstu"), 5)) for _ in range(12))
+
+    rows = []
+    for i in range(300):
+        line = made()
+        other = list(line)
+        for place in rng.choice(len(line), 7, replace=False):
+            other[place] = "z"
+        rows += [(i, line), (1000 + i, "".join(other))]
+    more = [(2000 + i, "\n".join(made() for _ in range(100))) for i in range(200)]
+
+    def dropped(table):
+        found = similar_lines.drop_similar_lines(
+            spark.createDataFrame(table, "doc_id bigint, text string"))
+        return {r.doc_id for r in found.where("lines_dropped > 0").select("doc_id").collect()}
+
+    alone = dropped(rows)
+    assert len(alone) >= 285 and min(alone) >= 1000
+    assert dropped(rows + more) == alone
+
+
 def test_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
