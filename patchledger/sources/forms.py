ingest_new_forms: parse the forms of a batch once

Symptom: Streaming ingest spent much of its CPU time on parsing the same form texts again and again.
Evidence: The filters on the reject reason moved below the parsing and repeated it, eight times in each plan, and attempts and rejects each had a plan of their own.
Fix: The parsed forms of a batch are kept on disk while both tables are written, without the text and the arrays that they hold twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 802 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.94 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 134 -> 105 MB; at 6 GB of input CPU 2632 -> 1840 s, shuffle 0.05 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 5.24 GB, longest task 87 -> 68 s, peak JVM execution memory of a task 177 -> 176 MB; with hot keys, at 1 GB of input CPU 844 -> 802 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.94 GB, longest task 50 -> 43 s, peak JVM execution memory of a task 134 -> 105 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -147,6 +148,17 @@ def parse_forms(files: DataFrame, suffix: str = FORM_SUFFIX,
     return parsed.withColumn("reason", reject_reason())
 
 
+def keep_parsed(parsed: DataFrame) -> DataFrame:
+    """Parsed forms for several readers, computed once and kept on disk until unpersisted.
+
+    Without it every reader parses again, and filters on the reason parse a form several times
+    more, as they move below the parsing. The text and the arrays that ``attempts`` repeats are
+    left out.
+    """
+    doc = F.col("doc").dropFields("pipettes", "pipettesPatchSeqPilot")
+    return parsed.withColumn("doc", doc).drop("content").persist(StorageLevel.DISK_ONLY)
+
+
 def reject_reason() -> Column:
     """The first reason a parsed form cannot be ingested, or null."""
     return first_match([

@@ -39,9 +39,8 @@ def new_form_files(spark: SparkSession, source: str, glob: str | None = None,
     return reader.parquet(source)
 
 
-def ingested_frames(files: DataFrame, operators: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Attempts and rejects of some form files."""
-    parsed = forms.parse_forms(files)
+def ingested_frames(parsed: DataFrame, operators: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Attempts and rejects of some parsed forms."""
     df = att.flatten_attempts(forms.good_forms(parsed))
     df = att.harmonize_versions(df)
     df = att.normalize_operator(df, operators)
@@ -66,9 +65,11 @@ def add_form_files(files: DataFrame, batch: int, operators: DataFrame, out_dir:
         known = (files.sparkSession.read.schema(f"{name} string, batch bigint").parquet(table)
                  .where(F.col("batch") != batch).select(F.col(name).alias("path")))
         files = files.join(known.join(small(paths), "path", "left_semi").distinct(), "path", "left_anti")
-    for (table, _, keys), df in zip(tables, ingested_frames(materialize(files), operators)):
+    parsed = forms.keep_parsed(forms.parse_forms(materialize(files)))
+    for (table, _, keys), df in zip(tables, ingested_frames(parsed, operators)):
         (df.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(table))
+    parsed.unpersist()
 
 
 def ingest_new_forms(spark: SparkSession, source: str, operators: DataFrame, out_dir: str,

@@ -12,6 +12,7 @@ import pytest
 from patchledger.plans.ingest import ingest_frames, read_attempts, run_ingest
 from patchledger.plans.lab import Lab
 from patchledger.sources.tables import read_table
+from patchledger.streaming import forms_stream
 from patchledger.streaming.forms_stream import add_form_files, ingest_new_forms, ingest_new_forms_job
 
 
@@ -58,6 +59,53 @@ def test_a_repeated_batch_changes_nothing(spark, data_root, tmp_path):
         assert len(stored()) == len(paths) > len(before)
 
 
+def form(version, array, *attempts, **fields):
+    return json.dumps({"formVersion": version, "limsSpecName": "s", "date": "2021-03-04", array: [
+        {"pipetteSpecName": name, "status": "SUCCESS"} for name in attempts]} | fields)
+
+
+# Made-up forms: delivered again as they were or edited, empty, cut off, and without what a form needs.
+ODD_FORMS = [(f"/lab/forms/{path}", dt.datetime(2021, 3, day), text) for path, day, text in (
+    ("a_PS.json", 5, form("2.0.10", "pipettes", "a1", "a2")), ("a_PS.json", 5, form("2.0.10", "pipettes", "a1", "a2")),
+    ("b_PS.json", 6, form("1.0.9", "pipettesPatchSeqPilot", "new")), ("b_PS.json", 5, form("2.0.10", "pipettes", "old")),
+    ("c_PS.json", 5, form("2.0.10", "pipettes")), ("d_PS.json", 5, ""), ("e_PS.json", 5, None),
+    ("f_PS.json", 5, '{"formVersion": "2.0'), ("g_PS.json", 5, form("2.0.10", "pipettes", "g1", limsSpecName=None)),
+    ("h_PS.json", 5, form("2.0.10", "pipettes", "h1", date="someday")),
+    ("i_PS.json", 5, form("2.0.10", "pipettesPatchSeqPilot", "i1")), ("j.txt", 5, form("2.0.10", "pipettes", "j1")))]
+ODD_ATTEMPTS = [("a", 1, "a1"), ("a", 2, "a2"), ("b", 1, "new"), ("c", None, None)]
+ODD_REJECTS = [("d", "bad_json"), ("e", "bad_json"), ("f", "bad_json"), ("g", "no_slice"), ("h", "bad_date"),
+               ("i", "no_attempts")]
+
+
+def odd_tables(spark):
+    return (spark.createDataFrame(ODD_FORMS, "path string, modified_at timestamp_ntz, content string"),
+            spark.createDataFrame([("Ada Example", "adae", "P1")], "name string, login string, p_user string"))
+
+
+def ingested(spark, out):
+    """The attempts and rejects in a folder, with the letter of each form."""
+    letter = "substring_index(substring_index({}, '/', -1), '_', 1)"
+    return [sorted(map(tuple, spark.read.parquet(f"{out}/{table}").selectExpr(letter.format(path), *columns).collect()))
+            for table, path, columns in (("attempts", "form_path", ("attempt", "cell_id")), ("rejects", "path", ("reason",)))]
+
+
+def test_the_forms_of_a_batch_are_parsed_once(spark, tmp_path, monkeypatch):
+    plans, frames = [], forms_stream.ingested_frames
+
+    def watched(*args):
+        found = frames(*args)
+        plans.extend(df._jdf.queryExecution().optimizedPlan().toString() for df in found)
+        return found
+
+    monkeypatch.setattr(forms_stream, "ingested_frames", watched)
+    files, operators = odd_tables(spark)
+    add_form_files(files, 0, operators, str(tmp_path))
+    assert ingested(spark, tmp_path) == [ODD_ATTEMPTS, ODD_REJECTS]
+    # Both tables read what is kept, and no filter parses again.
+    assert len(plans) == 2 and all("InMemoryRelation" in plan for plan in plans)
+    assert not [line for plan in plans for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+
+
 @pytest.mark.parametrize("table", ["form_files.parquet", "form_files.parquet/part-0.parquet", "form_files/part-0.parquet"])
 def test_form_table_as_a_file_or_a_folder(spark, tmp_path, table):
     # Made-up forms; those of the other table must not be read.
