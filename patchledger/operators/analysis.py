@@ -202,10 +202,13 @@ def qc_conflicts(cells: DataFrame, sweeps: DataFrame, features: DataFrame, qc_fl
     tagged = cells.join(sweep_tags, "directory").select("cell_id", F.explode(F.array(*[
         F.struct(F.lit(c).alias("file_value"), F.array_distinct(c).alias("numbers")) for c in lists]))
         .alias("t")).select("cell_id", "t.file_value", F.explode("t.numbers").alias("sweep_number"))
-    own = sweeps.select(F.col("specimen_id").alias("cell_id"), "sweep_number", F.col("id").alias("sweep_id"),
-                        F.col("workflow_state").alias("registry_value"))
-    marked = (tagged.where("sweep_number is not null").join(own, ["cell_id", "sweep_number"], "left")
-              .where("sweep_id is null or registry_value = 'auto_passed'"))
+    # Sweeps are by far the largest table, so only their keys are moved, and the ids of those that passed.
+    own = sweeps.select(F.col("specimen_id").alias("own_cell"), F.col("sweep_number").alias("own_number"),
+                        F.when(state == "auto_passed", F.col("id")).alias("sweep_id"))
+    same_sweep = (F.col("cell_id") == F.col("own_cell")) & (F.col("sweep_number") == F.col("own_number"))
+    marked = (tagged.where("sweep_number is not null").join(own, same_sweep, "left")
+              .where("own_cell is null or sweep_id is not null")
+              .withColumn("registry_value", F.when(F.col("sweep_id").isNotNull(), F.lit("auto_passed"))))
     check = F.when(F.col("sweep_id").isNull(), "missing_sweep").otherwise("sweep")
     return (rows(recording, "recording", "qc_status", state)
             .union(rows(extraction, "features", "cell_fx", found))

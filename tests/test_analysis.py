@@ -1,6 +1,7 @@
 """The operators that watch the lab's work, on small tables made up here."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
@@ -131,6 +132,28 @@ def test_conflicts_of_files_and_registry(spark):
         (1, "missing_sweep", None, 7, "noise", None)], key=repr)
 
 
+def test_conflicts_move_only_keys_and_ids_of_sweeps(spark, tmp_path):
+    cells = spark.createDataFrame([(1, "/a/", "auto_passed")], "cell_id bigint, directory string, workflow_state string")
+    flags = spark.createDataFrame([], "directory string, qc_status string")
+    states = spark.createDataFrame([], "directory string, cell_fx string")
+    tags = spark.createDataFrame([("/a/", [5, 6, 7, 8, None])], "directory string, noise array<int>")
+    # A sweep that comes twice, states that are null or unknown, and rows without a cell or number.
+    sweeps = spark.createDataFrame(
+        [(50, 1, 5, "auto_passed"), (50, 1, 5, "auto_passed"), (60, 1, 6, None), (70, 1, 7, "other"),
+         (80, None, 8, "auto_passed"), (81, 1, None, "auto_passed"), (82, 2, 8, "auto_passed")],
+        "id bigint, specimen_id bigint, sweep_number int, workflow_state string")
+    # Tables read from files can be pruned.
+    sweeps.write.parquet(str(tmp_path / "sweeps"))
+    features = spark.createDataFrame([(1,)], "specimen_id bigint")
+    found = analysis.qc_conflicts(cells, spark.read.parquet(str(tmp_path / "sweeps")), features, flags, states, tags)
+    assert rows(found) == [(1, "missing_sweep", None, 8, "noise", None), (1, "sweep", 50, 5, "noise", "auto_passed"),
+                           (1, "sweep", 50, 5, "noise", "auto_passed")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "Relation [" in line and "specimen_id" in line)
+    moved = next(line for line in reversed(plan[:scan]) if "Project [" in line)
+    assert "sweep_number" in moved and not re.search(r"workflow_state#\d+( AS \w+#\d+)?[],]", moved)
+
+
 @pytest.mark.parametrize("most", [2, 1])
 def test_suggested_matches(spark, most):
     def edits(a, b):
